@@ -197,8 +197,10 @@ def unwrap_envelope(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     columns null); all other events take it from ``after``.
     """
     image = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
+    key = spec.key[0]
+    row = [F.col("key_id").alias(key) if c.name == key else d for c, d in zip(spec.columns, decode_image(image, spec))]
     return events_of(parsed, spec).select(
-        *decode_image(image, spec),
+        *row,
         F.col("merge_op").alias("op"),
         F.col("lsn"),
         (F.col("snapshot") == F.lit("true")).alias("is_snapshot"),

@@ -9,7 +9,8 @@ Here the rows are range-partitioned on ``(key, order)`` instead, so a hot key
 is spread over several contiguous partitions.  Each ``(key, partition)`` slice
 is handled by an ordinary window, and the slice edges are stitched with a
 small per-slice summary (at most one row per key and partition), itself
-windowed by key.  The result is exact.
+windowed by key.  The result is exact.  The sliced rows are checkpointed, which
+also cuts the lineage: a lost executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -19,12 +20,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.session import checkpoint_root
+
 PID = "_slice"
 
 
 def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn(PID, F.spark_partition_id())
+    """Rows range-partitioned on ``(keys, order)`` and tagged with their slice.
+
+    Range bounds come from a sample whose rows depend on the arrival order of
+    shuffled input, so two evaluations could slice differently.  The tagged
+    rows are therefore checkpointed once (to the shared checkpoint folder) and
+    both the slice windows and the edge summary read that one copy.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *keys, *order).withColumn(PID, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def _asc(order: Sequence[str]) -> list[Column]:
