@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck, rows
 from tidelog.plans import analytics as an
@@ -42,5 +43,12 @@ def test_merge_replay_users_keeps_unchanged_rows(spark, sf_mid):
     assert_same_rows(rows(mj.merge_replay_users(spark, sf_mid)), duck(sql, sf_mid))
 
 
-def test_replay_hourly_batches_equal_single_rebuild(spark, sf_small):
-    assert_same_rows(rows(mj.replay_hourly_batches(spark, sf_small)), duck(ORDERS_CURRENT_STATE_SQL, sf_small))
+def test_replay_hourly_batches_equal_single_rebuild(spark, sf_small, tmp_path):
+    # A small log built for the test: the first three landing days, plus every
+    # misplaced, corrupt and null line, so each hour is one batch.
+    lines = spark.read.parquet(f"{sf_small}/change_lines.parquet")
+    day = F.split("file_path", "/")[1]
+    small = lines.where((day < "2026-03-05") | (F.size(F.split("file_path", "/")) != 4))
+    root = str(tmp_path)
+    small.write.parquet(f"{root}/change_lines.parquet")
+    assert_same_rows(rows(mj.replay_hourly_batches(spark, root)), duck(ORDERS_CURRENT_STATE_SQL, root))

@@ -12,8 +12,21 @@ from tidelog.spec import SALES_TABLES, TableSpec
 CHANGE_LINES = "change_lines"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    JSON parsing is the costly step; a table stored as one large row group
+    would otherwise be parsed by a single task.  Inputs that already arrive
+    in enough splits (any sizeable landing zone) are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def change_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_change_lines(spark, table_path(root, CHANGE_LINES))
+    return spread(read_change_lines(spark, table_path(root, CHANGE_LINES)))
 
 
 def parsed_log(
