@@ -11,7 +11,7 @@ from tidelog.operators import latest as lt
 from tidelog.plans.common import LOG_SQL_PRELUDE, parsed_log
 from tidelog.session import new_work_dir
 from tidelog.sinks.tables import append_table, read_back
-from tidelog.spec import ORDERS
+from tidelog.spec import ORDERS, SALES_TABLES
 
 
 def unwrap_envelope(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +103,28 @@ LATEST_PER_KEY_SQL = LOG_SQL_PRELUDE + """
 )
 SELECT key_id AS id, op, lsn, TRY_CAST(json_extract_string(after_j, '$.quantity') AS INTEGER) AS quantity
 FROM w WHERE rn = 1"""
+
+
+def changed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """For each update with a full before image, the declared columns it changed.
+
+    Copies of one update (same table, key and lsn) collapse to one, a copy
+    with a full before image preferred.  Values compare null-safely in their
+    image form; fields a table does not declare are ignored.
+    """
+    full_before = F.coalesce(F.size(F.json_object_keys("before_json")) > 1, F.lit(False))
+    updates = (
+        parsed_log(spark, root)
+        .where(env.readable() & (F.col("op") == "u") & F.col("lsn").isNotNull())
+        .withColumn("_full", full_before)
+    )
+    order = [F.col("_full").desc(), F.xxhash64("line").desc()]
+    one = lt.latest_per_key(updates, ["table_name", "key_id", "lsn"], order).where(F.col("_full"))
+    changed = F.lit(None).cast("array<string>")
+    for spec in reversed(SALES_TABLES):
+        names = [
+            F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in spec.column_names
+        ]
+        diff = F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))
+        changed = F.when(F.col("table_name") == spec.name, diff).otherwise(changed)
+    return one.select("table_name", "key_id", "lsn", changed.alias("changed"))
