@@ -171,9 +171,14 @@ def applicable() -> Column:
     )
 
 
-def events_of(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Applicable events of one table (by landing folder)."""
-    return parsed.where(applicable() & (F.col("table_name") == F.lit(spec.name)))
+def events_of(parsed: DataFrame, spec: TableSpec, prefix: str = "cdc") -> DataFrame:
+    """Applicable events of one table (by landing folder).
+
+    The folder prefix test is implied by the table test but, unlike it, is
+    pushed down to the scan, where it can skip row groups of other topics.
+    """
+    in_folder = F.col("file_path").startswith(f"{spec.topic(prefix)}/")
+    return parsed.where(in_folder & applicable() & (F.col("table_name") == F.lit(spec.name)))
 
 
 def decode_image(image: Column, spec: TableSpec) -> list[Column]:
