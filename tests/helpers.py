@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run by DuckDB."""
+"""Comparing Spark results with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

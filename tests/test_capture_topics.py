@@ -17,9 +17,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, job, sql):
+def test_matches_expected_sql(spark, sf_mid, job, sql):
     expected = duck(sql, sf_mid)
-    assert expected, "reference SQL returned nothing"
+    assert expected, "expected-result SQL returned nothing"
     assert_same_rows(rows(job(spark, sf_mid)), expected)
 
 

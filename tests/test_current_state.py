@@ -11,7 +11,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql(spark, sf_mid, job, sql):
+def test_matches_expected_sql(spark, sf_mid, job, sql):
     assert_same_rows(rows(job(spark, sf_mid)), duck(sql, sf_mid))
 
 

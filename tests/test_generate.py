@@ -2,7 +2,7 @@ from tests.helpers import assert_same_rows, duck, rows
 from tidelog.plans import generate as gj
 
 
-def test_orders_match_reference_draws(spark, sf_mid):
+def test_orders_match_expected_draws(spark, sf_mid):
     out = gj.generate_orders(spark, sf_mid, n=50, n_users=100, n_products=40, seed=42)
     assert_same_rows(rows(out), duck(gj.GENERATE_ORDERS_SQL, sf_mid))
 

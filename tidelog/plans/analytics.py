@@ -73,7 +73,7 @@ def top_users_by_quantity(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 
 
-# Reference SQL (DuckDB) for the business views.
+# Expected-result SQL (DuckDB) for the business views.
 ORDERS_ENRICHED_CURRENT_SQL = f"""
 SELECT o.id AS order_id, o.user_id, u.name AS user_name, o.product_id, p.name AS product_name,
   p.price, o.quantity, o.quantity * p.price AS amount

@@ -86,7 +86,7 @@ def route_topics(
     return routed.select("topic", "key_id", "value")
 
 
-# Reference SQL (DuckDB) for the capture jobs.
+# Expected-result SQL (DuckDB) for the capture jobs.
 CAPTURE_CHANGES_ORDERS_SQL = """
 SELECT CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
   coalesce(n.id, o.id) AS key_id,

@@ -54,7 +54,7 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the envelope jobs.
+# Expected-result SQL (DuckDB) for the envelope jobs.
 UNWRAP_ENVELOPE_SQL = LOG_SQL_PRELUDE + """
 , e AS (
   SELECT *, CASE WHEN op = 'd' THEN before_j ELSE after_j END AS img FROM v

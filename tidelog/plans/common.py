@@ -36,7 +36,7 @@ def parsed_log(
     return parse_change_lines(change_lines(spark, root), specs, raw_after=raw_after)
 
 
-# Reference SQL (DuckDB): the change log parsed into one row per line, as CTE
+# Expected-result SQL (DuckDB): the change log parsed into one row per line, as CTE
 # ``p``; ``v`` keeps the readable lines (read file, valid JSON, non-null value).
 LOG_SQL_PRELUDE = """
 WITH raw AS (

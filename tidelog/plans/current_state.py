@@ -69,7 +69,7 @@ def _audit_sql() -> str:
     END AS deleted_at"""
 
 
-# Reference SQL (DuckDB) for the orders current state.
+# Expected-result SQL (DuckDB) for the orders current state.
 ORDERS_CURRENT_STATE_SQL = (
     _events_sql(
         "orders",
@@ -83,7 +83,7 @@ ORDERS_CURRENT_STATE_SQL = (
 FROM w WHERE rn = 1 AND op <> 'd'"""
 )
 
-# Reference SQL (DuckDB) for the users current state.
+# Expected-result SQL (DuckDB) for the users current state.
 USERS_CURRENT_STATE_SQL = (
     _events_sql(
         "users",
@@ -97,7 +97,7 @@ USERS_CURRENT_STATE_SQL = (
 FROM w WHERE rn = 1 AND op <> 'd'"""
 )
 
-# Reference SQL (DuckDB) for the products current state.
+# Expected-result SQL (DuckDB) for the products current state.
 PRODUCTS_CURRENT_STATE_SQL = (
     _events_sql(
         "products",

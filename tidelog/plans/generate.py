@@ -48,7 +48,7 @@ def generate_orders(
     return gen.generate_orders(_after_max(spark, root, "shop_orders", n), seed, users, products)
 
 
-# Reference SQL (DuckDB) for generated orders with 100 users, 40 products and seed 42.
+# Expected-result SQL (DuckDB) for generated orders with 100 users, 40 products and seed 42.
 GENERATE_ORDERS_SQL = """
 WITH m AS (SELECT coalesce(max(id), 0) AS m FROM shop_orders),
 r AS (SELECT m + i AS id FROM m, range(1, 51) t(i))

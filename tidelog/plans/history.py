@@ -75,7 +75,7 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the history jobs.
+# Expected-result SQL (DuckDB) for the history jobs.
 KEY_VERSION_HISTORY_SQL = LOG_SQL_PRELUDE + """
 , e AS (
   SELECT DISTINCT ON (key_id, lsn, op) key_id, lsn, op,

@@ -181,7 +181,7 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20, order_by: str | No
     return (orders.orderBy(order_by) if order_by else orders).limit(n)
 
 
-# Reference SQL (DuckDB) for the loading and stored-table jobs.
+# Expected-result SQL (DuckDB) for the loading and stored-table jobs.
 SELECT_UNSTAMPED_ORDERS_SQL = (
     "SELECT id, user_id, product_id, quantity FROM shop_orders WHERE created_at IS NULL"
 )

@@ -285,7 +285,7 @@ def sequence_regressions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact monitoring jobs.
+# Expected-result SQL (DuckDB) for the exact monitoring jobs.
 NORMALIZE_OPS_SQL = LOG_SQL_PRELUDE + """
 SELECT source_table AS table_name, op AS raw_op,
   CASE WHEN op IN ('r', 'c', 'I') THEN 'I' WHEN op IN ('u', 'U') THEN 'U'

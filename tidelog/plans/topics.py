@@ -84,7 +84,7 @@ def topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the topic jobs.
+# Expected-result SQL (DuckDB) for the topic jobs.
 READ_TOPICS_SQL = """
 SELECT topic, partition, "offset", decode(value) AS value FROM topic_records
 WHERE topic IN ('cdc.sales.orders', 'cdc.sales.users', 'cdc.sales.products')"""
