@@ -8,12 +8,16 @@ Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_PACKAGE = os.path.dirname(os.path.abspath(__file__))
+_shipped: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no other run uses, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidelog-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the session's Python workers, once for each application.
+
+    Workers of a cluster need not have it installed, and those of a local session
+    need not run where it lies.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        archive = os.path.join(tempfile.mkdtemp(prefix="tidelog-package-"), "tidelog")
+        root, name = os.path.split(_PACKAGE)
+        context.addPyFile(shutil.make_archive(archive, "zip", root, name))
+        _shipped.add(context.applicationId)
