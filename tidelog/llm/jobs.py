@@ -7,9 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import decontaminate, jaccard, packing, quality, templates
+from tidelog.llm import decontaminate, jaccard, packing, pii, quality, secrets, templates, urls, vectors
+from tidelog.llm.spans import count_of, spans_text
 from tidelog.sources.tables import read_table
 
+#: Entries that allow or block an address, as a host and the start of a path.
+ADDRESS_RULES = (
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+)
+#: Hosts of advertising, betting, adult and spam pages.
+UNWANTED_HOSTS = (
+    "ads-track.example.com/",
+    "adult-x.example.com/",
+    "casino-win.example.net/",
+    "cheap-pills.example.net/",
+    "free-bets.example.net/",
+    "spam-farm.example.org/",
+)
+
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document occurs in benchmark items, in windows of ten words."""
@@ -54,3 +73,37 @@ def template_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines whose template an earlier document holds."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return templates.drop_recurring_lines(documents, counts=True)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts, a digest of the spans found by pattern, and all spans."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
+        F.sha2(spans_text(*secrets.BASE_KINDS), 256).alias("base_sha256"),
+        spans_text().alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of the spans in checked formats, and all spans."""
+    found = pii.find_personal_data(read_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(spans_text(*pii.BASE_KINDS), 256).alias("base_sha256"),
+        spans_text().alias("spans"),
+    )
+
+
+def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules and a list of unwanted hosts."""
+    rules = spark.createDataFrame(list(ADDRESS_RULES), "entry string, verdict string")
+    listed = spark.createDataFrame([(h,) for h in UNWANTED_HOSTS], "entry string")
+    return urls.judge_addresses(read_table(spark, root, "pages"), rules, listed)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector, among all others."""
+    return vectors.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
