@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import decontaminate, jaccard, packing, pii, quality, secrets, templates, urls, vectors
+from tidelog.llm import decontaminate, jaccard, packing, pii, quality, repeats, secrets, templates, urls, vectors
 from tidelog.llm.spans import count_of, spans_text
 from tidelog.sources.tables import read_table
 
@@ -30,6 +30,17 @@ UNWANTED_HOSTS = (
 )
 
 
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["n"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document occurs in benchmark items, in windows of ten words."""
     found = decontaminate.find_contamination(
