@@ -9,13 +9,14 @@ earlier: in a document with a smaller id, or further up in the same one.
 2. Each task holds a shard of documents.  Its suffixes at those places are put in
    order by interleave refinement, and only the first of equal strings goes on.
 3. The shards' remaining suffixes meet by anchor, where the same refinement merges
-   them: it starts from the shards one after another and, round by round, places
-   suffixes by the symbol before those already in order.  Symbols are ``SYMBOL``
-   bytes wide, so five rounds give the common prefix of neighbours up to 100 bytes
-   and with it the repeated intervals.  No other suffix of the corpus is sorted.
+   them: it starts from the shards one after another and, round by round, orders
+   each interval of equal prefixes by one more symbol.  Symbols are ``SYMBOL`` bytes
+   wide, so five rounds give the common prefix of neighbours up to 100 bytes and with
+   it the repeated intervals.  No other suffix of the corpus is sorted.
 
 A string that thousands of documents share would bring all of them to one anchor;
-beyond ``HOT`` occurrences an anchor's suffixes are dealt out by their own hash.
+beyond ``HOT`` occurrences an anchor's suffixes travel one by one, as two symbols of
+64 bits for the whole string, and are dealt out by the first.
 
 Defined results: null and empty texts, and those shorter than a string, lose
 nothing; rows with equal ids are one document, in which the same start is not
@@ -25,19 +26,22 @@ earlier; a document without an id comes after all others.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.text import Batches, as_bytes, map_batches, slices
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 SYMBOL = 20
-HOT = 1_000
+ROUNDS = LENGTH // SYMBOL
+HOT = 5_000
 #: String starts ordered together, at most, unless one anchor has more.
 STARTS = 400_000
 _LAST = 2**63 - 1
@@ -80,7 +84,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = np.minimum(low[:-step], low[step:])
         size += step
     first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-    return first, np.diff(np.append(first, len(low))), low[first].view(np.int64)
+    # 48 bits are enough to tell where to look, and shuffle smaller.
+    return first, np.diff(np.append(first, len(low))), (low[first] >> np.uint64(16)).view(np.int64)
 
 
 def _anchor_rows(batches: Batches) -> Batches:
@@ -89,117 +94,159 @@ def _anchor_rows(batches: Batches) -> Batches:
         sizes = [len(f[0]) for f in found]
         first, count, anchor = (np.concatenate([f[i] for f in found]) for i in range(3))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-             pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
-            ["anchor", "key", "start", "n"],
+            [pa.array(anchor), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)), pa.array(first << 32 | count)],
+            ["anchor", "key", "starts"],
         )
 
 
-def merge_suffixes(pieces: list[tuple]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each piece (document, start, n, bytes), which of its ``n`` strings also start earlier.
+def earliest_equal(symbol: Callable[[int, np.ndarray], np.ndarray], rounds: int, count: int) -> np.ndarray:
+    """For each suffix the first one, in the given order, that has the same symbols in all rounds.
 
-    Also returns a hash of every string, and where each piece's strings begin in that array.
+    Each round refines the interleave by one more symbol.  An interval that holds
+    one suffix is final and is left out of later rounds.
     """
-    order = sorted(range(len(pieces)), key=lambda i: pieces[i][:2])
-    counts = np.array([pieces[i][2] for i in order])
-    text = np.frombuffer(b"".join(pieces[i][3] for i in order), np.uint8)
-    symbols = _hashes(text, SYMBOL)
-    own = np.cumsum(counts) - counts
-    within = np.arange(counts.sum()) - np.repeat(own, counts)
-    places = np.repeat(np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1), counts) + within
-    documents = np.repeat([pieces[i][0] for i in order], counts)
-    starts = np.repeat([pieces[i][1] for i in order], counts) + within
-    # The first interleave: piece after piece.  Each round orders by one more symbol to the left.
-    interleave = np.lexsort((starts, documents))
-    rounds = range(LENGTH - SYMBOL, -1, -SYMBOL)
-    for back in rounds:
-        interleave = interleave[np.argsort(symbols[places[interleave] + back], kind="stable")]
-    placed = places[interleave]
-    common = np.ones(len(placed), bool)
-    common[:1] = False
-    mixed = np.zeros(len(places), np.uint64)
-    for back in rounds:
-        symbol = symbols[placed + back]
-        common[1:] &= symbol[1:] == symbol[:-1]
-        mixed = (mixed ^ symbols[places + back]) * np.uint64(_FACTOR)
-        mixed ^= mixed >> np.uint64(32)
-    # Equal strings stand together, the earliest first.
-    earliest = interleave[np.maximum.accumulate(np.where(common, 0, np.arange(len(common))))]
-    repeated = np.zeros(len(places), bool)
-    repeated[interleave] = (documents[interleave] != documents[earliest]) | (starts[interleave] != starts[earliest])
-    back_in_place = np.empty(len(order), np.int64)
-    back_in_place[order] = np.arange(len(order))
-    flags = [repeated[own[i] : own[i] + counts[i]] for i in back_in_place]
-    return flags, mixed.view(np.int64), own[back_in_place]
-
-
-def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
+    first = np.arange(count)
+    left, interval = first, np.zeros(count, np.int64)
+    for at in range(rounds):
+        symbols = symbol(at, left)
+        order = np.argsort(symbols, kind="stable")
+        if at:
+            order = order[np.argsort(interval[order], kind="stable")]
+        left, symbols, interval = left[order], symbols[order], interval[order]
+        new = np.ones(len(left), bool)
+        new[1:] = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
+        sizes = np.diff(np.append(np.flatnonzero(new), len(new)))
+        shared = np.repeat(sizes > 1, sizes)
+        left, interval = left[shared], np.cumsum(new)[shared]
+    begins = np.flatnonzero(np.diff(interval, prepend=-1))
+    first[left] = np.repeat(left[begins], np.diff(np.append(begins, len(left))))
+    return first
+
+
+def _repeated(
+    symbol: Callable[[int, np.ndarray], np.ndarray], rounds: int, documents: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """Which strings also start earlier, by document and start."""
+    order = np.lexsort((starts, documents))
+    earliest = order[earliest_equal(lambda at, some: symbol(at, order[some]), rounds, len(order))]
+    out = np.empty(len(order), bool)
+    out[order] = (documents[order] != documents[earliest]) | (starts[order] != starts[earliest])
+    return out
+
+
+def _spread(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each count, one after another."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of true values."""
     edge = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8)))
-    return list(zip(edge[::2].tolist(), (edge[1::2] - edge[::2]).tolist(), strict=True))
+    return edge[::2], edge[1::2] - edge[::2]
 
 
-def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+def _rows(route, document, key, start, n, data) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-    columns = list(zip(*rows, strict=True)) or [()] * 6
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], _PIECE_NAMES)
+    columns = [pa.nulls(len(key), k) if c is None else pa.array(c, k) for c, k in
+               zip((route, document, key, start, n, data), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, _PIECE_NAMES)
+
+
+def _repeat_rows(flags: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Rows for the repeated strings, one for each run of neighbouring starts."""
+    at = np.flatnonzero(flags)
+    new = np.ones(len(at), bool)
+    new[1:] = (keys[at][1:] != keys[at][:-1]) | (starts[at][1:] != starts[at][:-1] + 1)
+    begins = np.flatnonzero(new)
+    return _rows(None, None, keys[at][begins], starts[at][begins], np.diff(np.append(begins, len(at))), None)
 
 
 def _merge_shard(batches: Batches, limit: int) -> Batches:
     """Order a shard's suffixes; repeats come out without bytes, first occurrences with them."""
 
-    def finish(pieces: list[tuple]) -> pa.RecordBatch:
-        flags, hashes, own = merge_suffixes([p[2:] for p in pieces])
-        rows = []
-        for (key, (anchor, hot), document, start, _, text), flag, at in zip(pieces, flags, own, strict=True):
-            rows += [(key, document, key, start + a, n, None) for a, n in _runs(flag)]
-            for a, n in _runs(~flag):
-                if hot:
-                    rows += [
-                        (int(hashes[at + i]), document, key, start + i, 1, text[i : i + LENGTH]) for i in range(a, a + n)
-                    ]
-                else:
-                    rows.append((anchor, document, key, start + a, n, text[a : a + n + LENGTH - 1]))
-        return _piece_batch(rows)
-
-    pieces, size = [], 0
+    def finish(rows: list[tuple]) -> Batches:
+        text = b"".join(r[2] for r in rows)
+        offsets = np.cumsum([0, *(len(r[2]) for r in rows[:-1])])
+        runs = [len(r[3]) for r in rows]
+        key, document, offset = (np.repeat(c, runs) for c in ([r[0] for r in rows], [r[1] for r in rows], offsets))
+        packed, anchor, hot = (np.concatenate([r[i] for r in rows]) for i in (3, 4, 5))
+        first, count = packed >> 32, packed & 0xFFFFFFFF
+        run = np.repeat(np.arange(len(first)), count)
+        starts = first[run] + _spread(count)
+        places = offset[run] + starts
+        symbols = _hashes(np.frombuffer(text, np.uint8), SYMBOL)
+        repeated = _repeated(lambda at, some: symbols[places[some] + at * SYMBOL], ROUNDS, document[run], starts)
+        yield _repeat_rows(repeated, key[run], starts)
+        # First occurrences: a run keeps its bytes in one piece, but those of a hot anchor go one by one as digests.
+        at = np.flatnonzero(~repeated & ~hot[run])
+        new = np.ones(len(at), bool)
+        new[1:] = (run[at][1:] != run[at][:-1]) | (at[1:] != at[:-1] + 1)
+        begins = np.flatnonzero(new)
+        n, at = np.diff(np.append(begins, len(at))), at[begins]
+        data = [text[a:b] for a, b in zip(places[at].tolist(), (places[at] + n + LENGTH - 1).tolist(), strict=True)]
+        yield _rows(anchor[run[at]], document[run[at]], key[run[at]], starts[at], n, data)
+        at = np.flatnonzero(~repeated & hot[run])
+        digests = np.zeros((2, len(at)), np.uint64)
+        for back in range(ROUNDS):
+            digests ^= symbols[places[at] + back * SYMBOL]
+            digests *= np.array([[_FACTOR], [0xC2B2AE3D27D4EB4F]], np.uint64)
+            digests ^= digests >> np.uint64(29)
+        data = [d.tobytes() for d in digests[1]]
+        yield _rows(digests[0].view(np.int64), document[run[at]], key[run[at]], starts[at], np.ones(len(at), int), data)
+
+    rows, size = [], 0
     for batch in slices(batches, 50):
         columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)).to_pylist()
-        for key, document, text, runs in zip(*columns, batch.column(3).to_pylist(), strict=True):
-            for run in runs:
-                start, n = run["start"], run["n"]
-                pieces.append(
-                    (key, (run["anchor"], run["hot"]), document, start, n, text[start : start + n + LENGTH - 1])
-                )
-                size += n
+        for key, document, text, runs in zip(*columns, batch.column(3), strict=True):
+            starts, anchor, hot = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            order = np.argsort(starts)
+            rows.append((key, document, text, starts[order], anchor[order], hot[order]))
+            size += int((starts & 0xFFFFFFFF).sum())
             if size >= limit:
-                yield finish(pieces)
-                pieces, size = [], 0
-    if pieces:
-        yield finish(pieces)
+                yield from finish(rows)
+                rows, size = [], 0
+    if rows:
+        yield from finish(rows)
 
 
 def _merge_shards(batches: Batches, limit: int) -> Batches:
     """Merge the first occurrences of all shards, one group of anchors after another."""
 
-    def finish(pieces: list[tuple]) -> pa.RecordBatch:
-        flags, _, _ = merge_suffixes([(p[1], *p[3:]) for p in pieces])
-        return _piece_batch(
-            [(None, p[1], p[2], p[3] + a, n, None) for p, flag in zip(pieces, flags, strict=True) for a, n in _runs(flag)]
-        )
-
-    pieces, size = [], 0
+    def finish(table: pa.Table) -> Batches:
+        digest = pc.equal(pc.binary_length(table["bytes"]), 8)
+        for part, coded in ((table.filter(digest), True), (table.filter(pc.invert(digest)), False)):
+            route, document, key, start, n = (part[c].to_numpy() for c in _PIECE_NAMES[:5])
+            text = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8)
+            if not len(n):
+                continue
+            if coded:
+                second = text.view(np.uint64)
+                flags = _repeated(lambda at, some: (route, second)[at][some], 2, document, start)
+                yield _repeat_rows(flags, key, start)
+                continue
+            within = _spread(n)
+            places = np.repeat(np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1), n) + within
+            symbols = _hashes(text, SYMBOL)
+            starts = np.repeat(start, n) + within
+            flags = _repeated(lambda at, some: symbols[places[some] + at * SYMBOL], ROUNDS, np.repeat(document, n), starts)
+            yield _repeat_rows(flags, np.repeat(key, n), starts)
+
+    held, size = [], 0
     for batch in batches:
-        known = pa.compute.is_null(batch.column(5))
+        known = pc.is_null(batch.column(5))
         yield batch.filter(known)
-        for piece in zip(*(c.to_pylist() for c in batch.filter(pa.compute.invert(known)).columns), strict=True):
-            if size >= limit and piece[0] != pieces[-1][0]:
-                yield finish(pieces)
-                pieces, size = [], 0
-            pieces.append(piece)
-            size += piece[4]
-    if pieces:
-        yield finish(pieces)
+        held.append(batch.filter(pc.invert(known)))
+        size += pc.sum(held[-1].column(4)).as_py() or 0
+        if size >= limit:
+            table = pa.Table.from_batches(held)
+            routes = table["route"].to_numpy()
+            done = np.flatnonzero(routes != routes[-1])
+            if len(done):
+                yield from finish(table[: done[-1] + 1])
+                held = table[done[-1] + 1 :].to_batches()
+                size = pc.sum(table["n"][done[-1] + 1 :]).as_py()
+    if held:
+        yield from finish(pa.Table.from_batches(held))
 
 
 def _row_key() -> Column:
@@ -209,12 +256,12 @@ def _row_key() -> Column:
 def repeated_strings(documents: DataFrame) -> DataFrame:
     """``key`` (of a document's id and text) and ``repeats``: runs of starts of strings that also start earlier."""
     keyed = documents.select(_row_key().alias("key"), "text")
-    runs = map_batches(keyed, _anchor_rows, "anchor long, key long, start int, n int")
+    runs = map_batches(keyed, _anchor_rows, "anchor long, key long, starts long")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1")
     places = (
         runs.join(shared.select("anchor", (F.col("seen") > HOT).alias("hot")), "anchor")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "n", "anchor", "hot")).alias("runs"))
+        .agg(F.collect_set(F.struct("starts", "anchor", "hot")).alias("runs"))
     )
     texts = _texts(documents).join(places, "key").select(
         "key", F.coalesce("doc_id", F.lit(_LAST)).alias("document"), "text", "runs"
@@ -235,7 +282,8 @@ def cut_repeats(text: bytes, repeats: list[dict]) -> tuple[bytes, list[tuple[int
         change[run["start"]] += 1
         change[run["start"] + run["n"] + LENGTH - 1] -= 1
     gone = np.cumsum(change[:-1]) > 0
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), _runs(gone)
+    starts, sizes = _runs(gone)
+    return np.frombuffer(text, np.uint8)[~gone].tobytes(), list(zip(starts.tolist(), sizes.tolist(), strict=True))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
