@@ -41,7 +41,8 @@ LENGTH = 100
 GRAM = 24
 SYMBOL = 20
 ROUNDS = LENGTH // SYMBOL
-HOT = 5_000
+#: Runs of one anchor that a task may get together: about 3 MB.
+HOT = 20_000
 #: String starts ordered together, at most, unless one anchor has more.
 STARTS = 400_000
 _LAST = 2**63 - 1
@@ -158,7 +159,7 @@ def _repeat_rows(flags: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.
     new = np.ones(len(at), bool)
     new[1:] = (keys[at][1:] != keys[at][:-1]) | (starts[at][1:] != starts[at][:-1] + 1)
     begins = np.flatnonzero(new)
-    return _rows(None, None, keys[at][begins], starts[at][begins], np.diff(np.append(begins, len(at))), None)
+    return _rows(keys[at][begins], None, keys[at][begins], starts[at][begins], np.diff(np.append(begins, len(at))), None)
 
 
 def _merge_shard(batches: Batches, limit: int) -> Batches:
