@@ -15,8 +15,9 @@ from tidelog.sinks.tables import replace_table
 from tidelog.spec import TableSpec
 
 PASSWORD = "password"
-# A JSON string member named password, possibly cut short by truncation.
-PASSWORD_MEMBER = r'"password"\s*:\s*"(?:[^"\\]|\\.)*(?:"|$)'
+# From the first member named password on, plain or inside JSON held as text.  Where a
+# damaged line's value ends cannot be told safely, so nothing after it is kept.
+PASSWORD_MEMBER = r'(?s)\\*"password\\*"\s*:.*$'
 
 
 def bronze_path(root: str, spec: TableSpec) -> str:
@@ -47,7 +48,7 @@ def write_bronze(parsed: DataFrame, root: str, specs: tuple[TableSpec, ...]) ->
 
 
 def redact_passwords(text: Column) -> Column:
-    """Raw JSON text with every password member's value replaced by null."""
+    """Damaged JSON text up to its first password member, whose value is replaced by null."""
     return F.regexp_replace(text, PASSWORD_MEMBER, '"password":null')
 
 

@@ -1,10 +1,11 @@
 """Landing topic records as JSON-lines files by topic, date and hour.
 
 Files go under ``<root>/<topic>/<yyyy-MM-dd>/<HH>/``, hold at most
-``max_records`` records of one topic, date and hour, are uncompressed and
-keep null fields.  Spark writes the groups as ``topic=…/date=…/hour=…``
-folders in a staging folder of the run; the finished files are then moved
-to the bare layout under new names, so landed files are never rewritten.
+``max_records`` records of one topic partition, date and hour, are uncompressed
+and keep null fields.  A file is named by its partition and first offset, so
+records that are landed again get the name that is already there.  Spark writes
+each file to a folder of its own in a staging folder of the run; the finished
+files are then moved to the bare layout, and landed files are never rewritten.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.landing import landing_date, landing_hour, utc_wall_clock
+from tidelog.functions.landing import landing_date, landing_hour, pad_offset, pad_partition, utc_wall_clock
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -49,23 +51,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def write_landing(records: DataFrame, root: str, max_records: int = 20, tag: str | None = None) -> int:
+def write_landing(records: DataFrame, root: str, max_records: int = 20) -> int:
     """Land records; returns the number of files placed.
 
-    ``tag`` names the files of one write (default: a fresh id); a file whose
-    final name already exists is left alone, so a retried write with the
-    same tag adds nothing twice.
+    Landing the same batch of records again, also after a stop halfway, adds
+    only the files that are missing.
     """
     spark = records.sparkSession
-    tag = tag or uuid.uuid4().hex[:12]
-    staging = f"{root.rstrip('/')}/_staging/{tag}"
+    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+    group = ["topic", "date", "hour", "partition"]
+    place = F.row_number().over(W.partitionBy(*group).orderBy("offset")) - 1
+    numbered = landing_frame(records).withColumn("part", F.floor(place / max_records))
+    first = F.min("offset").over(W.partitionBy(*group, "part"))
+    name = F.concat_ws("-", pad_partition(F.col("partition")), pad_offset(first))
     (
-        landing_frame(records)
-        .repartition("topic", "date", "hour")
-        .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode("overwrite")
-        .partitionBy("topic", "date", "hour")
-        .option("maxRecordsPerFile", max_records)
+        numbered.withColumn("file", name)
+        .drop("part")
+        .repartition("topic", "date", "hour", "file")
+        .sortWithinPartitions("topic", "date", "hour", "file", "offset")
+        .write.partitionBy("topic", "date", "hour", "file")
         .option("ignoreNullFields", "false")
         .option("compression", "none")
         .json(staging)
@@ -73,20 +77,14 @@ def write_landing(records: DataFrame, root: str, max_records: int = 20, tag: str
     fs, jvm = _fs(spark, staging)
     placed = 0
     # Listing and moving touch one path per written file: metadata only.
-    files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/topic=*/date=*/hour=*/part-*.json"))
-    for st in files or []:
-        src = st.getPath()
-        hour_dir = src.getParent()
-        date_dir = hour_dir.getParent()
-        topic_dir = date_dir.getParent()
-        parts = [d.getName().split("=", 1)[1] for d in (topic_dir, date_dir, hour_dir)]
-        dst_dir = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{parts[0]}/{parts[1]}/{parts[2]}")
-        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, f"{tag}-{src.getName()}")
-        if fs.exists(dst):
-            continue
-        fs.mkdirs(dst_dir)
-        if fs.rename(src, dst):
-            placed += 1
+    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/topic=*/date=*/hour=*/file=*/part-*.json")) or []:
+        source = st.getPath()
+        topic, date, hour, file = (part.split("=", 1)[1] for part in source.toString().split("/")[-5:-1])
+        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{topic}/{date}/{hour}")
+        target = jvm.org.apache.hadoop.fs.Path(folder, f"{file}.json")
+        if not fs.exists(target):
+            fs.mkdirs(folder)
+            placed += bool(fs.rename(source, target))
     return placed
 
 

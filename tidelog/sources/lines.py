@@ -12,6 +12,8 @@ root) and ``line`` (raw text):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def landing_glob(root: str, spec: TableSpec, prefix: str = "cdc") -> str:
     return f"{root.rstrip('/')}/{spec.topic(prefix)}/*/*/*.json"
 
 
+def landing_folders(root: str, spec: TableSpec, prefix: str = "cdc") -> str:
+    """Hour folders of one topic: listing them is far cheaper than naming every file."""
+    return f"{root.rstrip('/')}/{spec.topic(prefix)}/*/*"
+
+
 def scan_landing(
     spark: SparkSession,
     root: str,
@@ -35,13 +42,13 @@ def scan_landing(
     prefix: str = "cdc",
 ) -> DataFrame:
     """Landed files read as text lines with their path relative to ``root``."""
-    globs = [landing_glob(root, s, prefix) for s in specs]
-    raw = spark.read.text(globs)
-    return lines_with_relative_path(raw)
+    reader = spark.read.option("pathGlobFilter", "*.json")
+    tables = [landed_lines(reader.text(landing_folders(root, s, prefix)), s.topic(prefix)) for s in specs]
+    return reduce(DataFrame.unionByName, tables)
 
 
-def lines_with_relative_path(raw: DataFrame) -> DataFrame:
-    """``value`` lines of a text read, with the last four path segments as path."""
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    rel = F.concat_ws("/", F.slice(parts, -4, 4))
-    return raw.select(rel.alias("file_path"), F.col("value").alias("line"))
+def landed_lines(raw: DataFrame, topic: str) -> DataFrame:
+    """Lines of a text read of hour folders, with their path from the topic on; deeper files are left out."""
+    parts = F.slice(F.split(F.col("_metadata.file_path"), "/"), -4, 4)
+    lines = raw.select(parts.alias("parts"), F.col("value").alias("line")).where(F.col("parts")[0] == topic)
+    return lines.select(F.concat_ws("/", "parts").alias("file_path"), "line")
