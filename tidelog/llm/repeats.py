@@ -38,13 +38,13 @@ from pyspark.sql import functions as F
 from tidelog.llm.text import Batches, as_bytes, map_batches, slices
 
 LENGTH = 100
-GRAM = 24
+GRAM = 20
 SYMBOL = 20
 ROUNDS = LENGTH // SYMBOL
 #: Runs of one anchor that a task may get together: about 3 MB.
 HOT = 20_000
 #: String starts ordered together, at most, unless one anchor has more.
-STARTS = 400_000
+STARTS = 1_200_000
 _LAST = 2**63 - 1
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
@@ -202,7 +202,7 @@ def _merge_shard(batches: Batches, limit: int) -> Batches:
             starts, anchor, hot = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             order = np.argsort(starts)
             rows.append((key, document, text, starts[order], anchor[order], hot[order]))
-            size += int((starts & 0xFFFFFFFF).sum())
+            size += max(int((starts & 0xFFFFFFFF).sum()), len(text) // 4)
             if size >= limit:
                 yield from finish(rows)
                 rows, size = [], 0
