@@ -44,7 +44,7 @@ ROUNDS = LENGTH // SYMBOL
 #: Runs of one anchor that a task may get together: about 3 MB.
 HOT = 20_000
 #: String starts ordered together, at most, unless one anchor has more.
-STARTS = 1_200_000
+STARTS = 400_000
 _LAST = 2**63 - 1
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
