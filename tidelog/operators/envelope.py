@@ -7,9 +7,8 @@ with a declared schema (never inference) and returns one flat row per line
 with everything later operators need: the folder it landed in, whether it
 can be read, the op, the log position and both row images.
 
-All columns are plain expressions over ``from_json``; Catalyst prunes the
-parse schema to the fields a query uses, so a count by op parses little more
-than the op.
+All columns are plain expressions over ``from_json``, which parses the whole
+declared envelope whatever fields a query uses.
 """
 
 from __future__ import annotations
