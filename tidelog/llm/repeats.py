@@ -32,8 +32,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tidelog.llm.text import Batches, as_bytes, map_batches, slices
 
@@ -51,6 +53,10 @@ _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 _PIECES = "route long, document long, key long, start int, n int, bytes binary"
 _PIECE_NAMES = ["route", "document", "key", "start", "n", "bytes"]
+# A key that may not be null lets both joins use one shuffle of the texts.
+_TEXTS = StructType(
+    [StructField("key", LongType(), False), StructField("doc_id", LongType()), StructField("packed", BinaryType())]
+)
 
 
 def _hashes(text: np.ndarray, width: int) -> np.ndarray:
@@ -197,7 +203,7 @@ def _merge_shard(batches: Batches, limit: int) -> Batches:
 
     rows, size = [], 0
     for batch in slices(batches, 50):
-        columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)).to_pylist()
+        columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), _unpacked(batch.column(2))
         for key, document, text, runs in zip(*columns, batch.column(3), strict=True):
             starts, anchor, hot = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             order = np.argsort(starts)
@@ -265,15 +271,27 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("starts", "anchor", "hot")).alias("runs"))
     )
     texts = _texts(documents).join(places, "key").select(
-        "key", F.coalesce("doc_id", F.lit(_LAST)).alias("document"), "text", "runs"
+        "key", F.coalesce("doc_id", F.lit(_LAST)).alias("document"), "packed", "runs"
     )
     firsts = map_batches(texts, partial(_merge_shard, limit=STARTS), _PIECES).repartition("route").sortWithinPartitions("route")
     merged = map_batches(firsts, partial(_merge_shards, limit=STARTS), _PIECES)
     return merged.groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("repeats"))
 
 
+def _pack_texts(batches: Batches) -> Batches:
+    pack = zstandard.ZstdCompressor().compress
+    for batch in slices(batches):
+        packed = pa.array([pack(t or b"") for t in as_bytes(batch.column(2)).to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], _TEXTS.names)
+
+
+def _unpacked(column: pa.Array) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))
+
+
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(_row_key().alias("key"), F.col("doc_id").cast("long"), "text")
+    """Whole texts, compressed for the shuffle."""
+    return map_batches(documents.select(_row_key().alias("key"), F.col("doc_id").cast("long"), "text"), _pack_texts, _TEXTS)
 
 
 def cut_repeats(text: bytes, repeats: list[dict]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -289,14 +307,14 @@ def cut_repeats(text: bytes, repeats: list[dict]) -> tuple[bytes, list[tuple[int
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``kept`` bytes, their ``kept_sha256`` and the removed ``spans`` of every document."""
-    joined = _texts(documents).join(repeated_strings(documents), "key", "left").select("doc_id", "text", "repeats")
+    joined = _texts(documents).join(repeated_strings(documents), "key", "left").select("doc_id", "packed", "repeats")
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
             out = [[], [], [], []]
-            for text, repeats in zip(as_bytes(batch.column(1)).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                kept, spans = cut_repeats(text or b"", repeats or [])
-                values = len(text or b""), kept, hashlib.sha256(kept).hexdigest(), [{"start": a, "n": n} for a, n in spans]
+            for text, repeats in zip(_unpacked(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+                kept, spans = cut_repeats(text, repeats or [])
+                values = len(text), kept, hashlib.sha256(kept).hexdigest(), [{"start": a, "n": n} for a, n in spans]
                 for column, value in zip(out, values, strict=True):
                     column.append(value)
             kinds = (pa.int64(), pa.binary(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("n", pa.int64())])))
