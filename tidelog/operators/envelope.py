@@ -7,8 +7,8 @@ with a declared schema (never inference) and returns one flat row per line
 with everything later operators need: the folder it landed in, whether it
 can be read, the op, the log position and both row images.
 
-All columns are plain expressions over ``from_json``, which parses the whole
-declared envelope whatever fields a query uses.
+Each line is parsed once: the parsed envelope is a column that filters and later
+expressions read, and that the optimizer does not copy into them.
 """
 
 from __future__ import annotations
@@ -113,13 +113,17 @@ def parse_change_lines(
       ``landed_hour``;
     * ``is_corrupt`` (not valid JSON) and ``is_null_record`` (valid, null value);
     * envelope fields: ``op``, ``merge_op``, ``lsn``, ``tx_id``, ``source_ts_ms``,
-      ``ts_ms``, ``snapshot``, ``source_table``, ``source_schema``;
+      ``ts_ms``, ``snapshot``, ``source_table``, ``source_schema``, the whole
+      ``source`` and ``transaction``;
     * images: ``after`` (struct, or text with ``raw_after``), ``before_json``
       (text) and ``before`` (struct), ``key_id`` (after.id, else before.id);
     * ``change_rank`` (1 for c/u/d, 0 for r) for tie-breaking on equal lsn.
     """
     image = union_image_schema(specs)
-    parsed = F.from_json(F.col("line"), line_schema(image, raw_after), JSON_OPTIONS)
+    # Filters are not pushed through an explode, which would repeat the parsing in each of them.
+    parse = F.from_json(F.col("line"), line_schema(image, raw_after), JSON_OPTIONS)
+    lines = lines.select("*", F.explode(F.array(parse)).alias("_parsed"))
+    parsed = F.col("_parsed")
     # A type clash also fills the corrupt slot; only text that is not JSON
     # at all counts as corrupt.
     is_corrupt = parsed[CORRUPT].isNotNull() & F.json_object_keys(F.col("line")).isNull()
@@ -139,14 +143,15 @@ def parse_change_lines(
         "snapshot": v["source"]["snapshot"],
         "source_table": v["source"]["table"],
         "source_schema": v["source"]["schema"],
+        "source": v["source"],
+        "transaction": v["transaction"],
         "after": after,
         "before_json": before_json,
         "before": before,
     }
     if raw_after:
         cols["after_json"] = v["after"]
-    out = lines.withColumns(cols)
-    return out.withColumns(
+    return lines.withColumns(cols).drop("_parsed").withColumns(
         {
             "key_id": F.coalesce(F.col("after.id"), F.col("before.id")),
             "merge_op": normalize_op(F.col("op")),

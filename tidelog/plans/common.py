@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.operators.envelope import parse_change_lines
+from tidelog.sinks.bronze import read_bronze
 from tidelog.sources.lines import read_change_lines
 from tidelog.sources.tables import table_path
 from tidelog.spec import SALES_TABLES, TableSpec
@@ -17,9 +18,19 @@ def change_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_log(
-    spark: SparkSession, root: str, specs: tuple[TableSpec, ...] = SALES_TABLES, raw_after: bool = False
+    spark: SparkSession,
+    root: str,
+    specs: tuple[TableSpec, ...] = SALES_TABLES,
+    raw_after: bool = False,
+    bronze: str | None = None,
 ) -> DataFrame:
-    """The stored change log of ``root``, one parsed row per line."""
+    """The stored change log of ``root``, one parsed row per line.
+
+    With ``bronze``, the rows come from the bronze tables in that warehouse
+    folder, which were parsed when they were loaded.
+    """
+    if bronze:
+        return read_bronze(spark, bronze, specs)
     return parse_change_lines(change_lines(spark, root), specs, raw_after=raw_after)
 
 

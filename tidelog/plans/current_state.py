@@ -22,19 +22,19 @@ def current_state(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     return live_rows(batch_winners(changes, spec), spec)
 
 
-def orders_current_state(spark: SparkSession, root: str) -> DataFrame:
+def orders_current_state(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Orders as they stand after the whole orders change log."""
-    return current_state(parsed_log(spark, root, (ORDERS,)), ORDERS)
+    return current_state(parsed_log(spark, root, (ORDERS,), bronze=bronze), ORDERS)
 
 
-def users_current_state(spark: SparkSession, root: str) -> DataFrame:
+def users_current_state(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Users as they stand after the whole users change log."""
-    return current_state(parsed_log(spark, root, (USERS,)), USERS)
+    return current_state(parsed_log(spark, root, (USERS,), bronze=bronze), USERS)
 
 
-def products_current_state(spark: SparkSession, root: str) -> DataFrame:
+def products_current_state(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Products as they stand after the whole products change log."""
-    return current_state(parsed_log(spark, root, (PRODUCTS,)), PRODUCTS)
+    return current_state(parsed_log(spark, root, (PRODUCTS,), bronze=bronze), PRODUCTS)
 
 
 def _events_sql(table: str, columns: str) -> str:

@@ -4,7 +4,8 @@ Volume, delay, duplicates, skew, file health and schema drift of the change
 events, for the people who run the capture.  Every job parses the log once
 with the declared envelope schema and aggregates with built-in functions;
 approximate answers use mergeable sketches (``approx_count_distinct``,
-``percentile_approx``) so they scale with partial aggregation.
+``percentile_approx``) so they scale with partial aggregation.  Jobs that take
+``bronze`` read the bronze tables in that warehouse folder instead of the lines.
 """
 
 from __future__ import annotations
@@ -31,20 +32,20 @@ def _commit_day() -> Column:
     return F.to_date(_commit_ts())
 
 
-def normalize_ops(spark: SparkSession, root: str) -> DataFrame:
+def normalize_ops(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Events per table by raw capture op and the merge op it maps to."""
     return (
-        parsed_log(spark, root)
+        parsed_log(spark, root, bronze=bronze)
         .where(readable())
         .groupBy(F.col("source_table").alias("table_name"), F.col("op").alias("raw_op"), "merge_op")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
 
-def change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+def change_counts_hourly(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Distinct applied events per table, commit hour and merge op."""
     events = (
-        parsed_log(spark, root)
+        parsed_log(spark, root, bronze=bronze)
         .where(readable() & F.col("op").isin("r", "c", "u", "d"))
         .select("table_name", "key_id", "lsn", "op", "merge_op", "source_ts_ms")
         .dropDuplicates(["table_name", "key_id", "lsn", "op"])
@@ -56,9 +57,9 @@ def change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
-def capture_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def capture_latency_percentiles(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Approximate p50/p95/p99 of capture delay (ms) per table and commit day."""
-    events = parsed_log(spark, root).where(readable() & F.col("op").isNotNull())
+    events = parsed_log(spark, root, bronze=bronze).where(readable() & F.col("op").isNotNull())
     delay = F.col("ts_ms") - F.col("source_ts_ms")
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
@@ -87,10 +88,10 @@ def active_orders_approx(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def changes_per_key_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def changes_per_key_quantiles(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per table: keys, the most changes of one key, and approx p50/p90/p99."""
     per_key = (
-        parsed_log(spark, root)
+        parsed_log(spark, root, bronze=bronze)
         .where(readable() & F.col("op").isNotNull() & F.col("lsn").isNotNull() & F.col("key_id").isNotNull())
         .select("table_name", "key_id", "lsn", "op")
         .dropDuplicates()
@@ -112,10 +113,10 @@ def changes_per_key_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_new_keys(spark: SparkSession, root: str) -> DataFrame:
+def daily_new_keys(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per table and commit day: distinct keys created, updated and deleted."""
     events = (
-        parsed_log(spark, root)
+        parsed_log(spark, root, bronze=bronze)
         .where(readable() & F.col("key_id").isNotNull() & F.col("op").isin("c", "u", "d"))
         .select("table_name", "key_id", "op", _commit_day().alias("day"))
         .dropDuplicates()
@@ -128,21 +129,21 @@ def daily_new_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
+def deleted_keys(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Keys whose newest event is a delete, with when and how it was deleted."""
     full_before = F.coalesce(F.size(F.json_object_keys("before_json")) > 1, F.lit(False))
-    events = parsed_log(spark, root).where(applicable()).withColumn("had_full_before", full_before)
+    events = parsed_log(spark, root, bronze=bronze).where(applicable()).withColumn("had_full_before", full_before)
     # Copies of one delete may differ in their before image; any full copy counts.
-    order = [*event_order(), F.col("had_full_before").desc(), F.xxhash64("line").desc()]
+    order = [*event_order(), F.col("had_full_before").desc(), F.xxhash64("before_json").desc()]
     newest = latest_per_key(events, ["table_name", "key_id"], order)
     return newest.where(F.col("op") == "d").select(
         "table_name", "key_id", "lsn", _commit_ts().alias("deleted_ts"), "had_full_before"
     )
 
 
-def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_deliveries(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Events seen on two or more lines, with copies and first/last file."""
-    events = parsed_log(spark, root).where(readable() & F.col("lsn").isNotNull())
+    events = parsed_log(spark, root, bronze=bronze).where(readable() & F.col("lsn").isNotNull())
     return (
         events.groupBy(F.col("source_table").alias("table_name"), "key_id", "lsn", "op")
         .agg(
@@ -176,9 +177,9 @@ def hot_keys_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     )
 
 
-def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Events landed in an hour folder at least one hour after their commit."""
-    events = parsed_log(spark, root).where(readable())
+    events = parsed_log(spark, root, bronze=bronze).where(readable())
     commit = _commit_ts()
     return (
         events.where(F.col("landed_hour") >= commit + F.expr("INTERVAL 1 HOUR"))
@@ -250,10 +251,10 @@ def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def transaction_sizes(spark: SparkSession, root: str) -> DataFrame:
+def transaction_sizes(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per source transaction: distinct events, tables touched, first and last commit."""
     events = (
-        parsed_log(spark, root)
+        parsed_log(spark, root, bronze=bronze)
         .where(readable() & F.col("op").isNotNull() & F.col("tx_id").isNotNull())
         .select("tx_id", "source_table", "key_id", "lsn", "op", "source_ts_ms")
         .dropDuplicates(["source_table", "key_id", "lsn", "op"])
