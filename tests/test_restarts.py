@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidelog.plans import merges
@@ -85,3 +86,30 @@ def test_products_merge(spark, sf_small):
 
     merged = {r.id: r for r in merges.merge_replay_products(spark, sf_small).collect()}
     assert all(merged[r.id] == r for r in products_current_state(spark, sf_small).collect())
+
+
+def test_stream_stopped_before_its_commit_resumes(spark, tmp_path):
+    landing, state, checkpoint = tmp_path / "landing", str(tmp_path / "state"), str(tmp_path / "checkpoint")
+    for order in range(1, 7):
+        land_order(landing, order, order)
+
+    def stop(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        st.stream_merge_catch_up(spark, str(landing), state, checkpoint, ORDERS, 2, on_merged=stop)
+    assert len(ids(spark, state)) == 4
+    st.stream_merge_catch_up(spark, str(landing), state, checkpoint, ORDERS, 2)
+    assert ids(spark, state) == list(range(1, 7))
+    assert len(list((tmp_path / "state").iterdir())) == 3
+
+
+def test_preview_prints_and_keeps_the_first_rows(spark, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    for order in range(1, 7):
+        land_order(landing, order, order)
+    stream = st.stream_changelog(spark, str(landing), (ORDERS,))
+    st.preview_stream(stream, str(tmp_path / "checkpoint"), rows=4, keep=str(tmp_path / "shown"))
+    assert spark.read.parquet(str(tmp_path / "shown")).count() == 4
+    assert "Batch 0" in capsys.readouterr().out

@@ -85,11 +85,6 @@ def passes_constraints(spec: TableSpec, columns: Sequence[str] | None = None) ->
     return ok
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose primary key appears more than once."""
-    return df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key))).where("_n > 1").drop("_n")
-
-
 def assign_ids(df: DataFrame, order_by: Sequence[Column], start_after: Column | int, id_col: str = "id") -> DataFrame:
     """Dense ids ``start_after + 1 .. start_after + n`` in ``order_by`` order.
 
@@ -107,8 +102,9 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], start_after: Column |
     ordered = [c.alias(f"_o{i}") for i, c in enumerate(order_by)]
     keys = [f"_o{i}" for i in range(len(order_by))]
     tagged = (
-        df.select("*", *ordered, F.xxhash64(*df.columns).alias("_tie"))
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], "_tie")
+        df.select("*", *ordered, F.xxhash64(*df.columns).alias("_tie"), F.monotonically_increasing_id().alias("_row"))
+        # The row number lets equal rows, however many, fall into several ranges.
+        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], "_tie", "_row")
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -122,4 +118,4 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], start_after: Column |
     ranked = tagged.withColumn("_rn", F.row_number().over(within)).join(F.broadcast(offsets), "_part")
     return ranked.withColumn(
         id_col, (base + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("bigint")
-    ).drop("_part", "_rn", "_off", "_tie", *keys)
+    ).drop("_part", "_rn", "_off", "_tie", "_row", *keys)

@@ -57,6 +57,10 @@ class TableSpec:
     schema: str = "sales"
     audit: tuple[ColumnSpec, ...] = field(default=_AUDIT)
 
+    def __post_init__(self) -> None:
+        if len(self.key) != 1:
+            raise ValueError(f"{self.name}: a table is keyed by one column, not {self.key}")
+
     @property
     def columns(self) -> tuple[ColumnSpec, ...]:
         return self.business + self.audit
@@ -117,20 +121,6 @@ PRODUCTS = TableSpec(
 SALES_TABLES: tuple[TableSpec, ...] = (ORDERS, USERS, PRODUCTS)
 
 
-def spec_for(table: str, specs: tuple[TableSpec, ...] = SALES_TABLES) -> TableSpec:
-    """Find a spec by table name: the full name first, then its last ``_`` word.
-
-    Unknown names raise instead of silently yielding no schema.
-    """
-    by_name = {s.name: s for s in specs}
-    if table in by_name:
-        return by_name[table]
-    suffix = table.split("_")[-1].split(".")[-1].lower()
-    if suffix in by_name:
-        return by_name[suffix]
-    raise KeyError(f"no table spec for {table!r}; known: {sorted(by_name)}")
-
-
 def union_image_schema(specs: tuple[TableSpec, ...]) -> T.StructType:
     """Image fields of several tables in one struct, so one parse serves them all."""
     seen: dict[str, T.DataType] = {}
