@@ -46,6 +46,19 @@ def test_links_and_classes_match_brute_force(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == brute_force(texts, list(range(len(texts))))
 
 
+def test_a_chain_of_loosely_similar_documents_compares_few_blocks(spark):
+    stream = sentence(4, 12_000).split()
+    texts = [" ".join(stream[at : at + 100]) for at in range(0, 11_900, 20)]
+    texts += [near_copy(texts[300], s, 1) for s in range(3)]
+    docs = documents(spark, texts)
+    rows = jaccard.jaccard_join(docs).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == brute_force(texts, list(range(len(texts))))
+    signed = jaccard._signatures(docs, 0.8)
+    members = signed.selectExpr("key", "0L AS pool", "500L AS blocks", "pmod(xxhash64(key), 500L) AS own")
+    compared = jaccard._blocks_to_compare(members, signed).selectExpr("sum(size(others))").first()[0]
+    assert compared < 500 * 500 / 20
+
+
 def test_keeps_one_of_each_class_with_all_columns(spark):
     texts = corpus()
     docs = documents(spark, texts)

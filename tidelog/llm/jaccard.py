@@ -6,11 +6,12 @@
    a few minimum hashes, and documents that share a prefix are candidates.  The
    prefix is shortened from its full depth until pairs at the threshold are found
    with the target probability.
-3. Documents linked by candidates form groups, and every pair inside a group is
-   verified exactly on whole shingle sets.  Large groups are cut into blocks and
-   each pair of blocks is a unit of work of bounded size, so no group has to fit
-   one task and no pair is ever written out: a unit returns a count for each
-   document and the edges of a spanning forest.
+3. Documents linked by candidates form groups, which are cut into blocks.  Two
+   blocks that hold candidates for each other are a unit of work of bounded size,
+   in which every pair is verified exactly on whole shingle sets.  So no group has
+   to fit one task, a long chain of loosely similar documents costs no more than
+   its candidates, and no pair is ever written out: a unit returns a count for
+   each document and the edges of a spanning forest.
 
 Defined results: a text of one to four words is one shingle; texts without words
 (null and empty ones too) have the same, empty, set and are copies of each other;
@@ -20,7 +21,6 @@ is never the one that names a class while another has an id.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -115,10 +115,10 @@ def _verify(similarity: float):
     """Counts links and joins linked documents inside each unit, whose rows arrive together."""
 
     def unit(rows: list[tuple]) -> pa.RecordBatch:
-        sides = np.array([r[2] for r in rows])
-        keys = np.array([r[3] for r in rows], np.int64)
-        copies = np.array([r[4] for r in rows], np.int64)
-        sets = [r[5] for r in rows]
+        sides = np.array([r[3] for r in rows])
+        keys = np.array([r[4] for r in rows], np.int64)
+        copies = np.array([r[5] for r in rows], np.int64)
+        sets = [r[6] for r in rows]
         sizes = np.array([len(s) for s in sets])
         # Shingles that only one document has cannot be shared.
         values, place, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -155,13 +155,13 @@ def _verify(similarity: float):
     def run(batches: Batches) -> Batches:
         at, rows = None, []
         for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[:5]]
-            sets = batch.column(5)
+            columns = [c.to_pylist() for c in batch.columns[:6]]
+            sets = batch.column(6)
             for i, row in enumerate(zip(*columns, strict=True)):
-                if row[:2] != at:
+                if row[:3] != at:
                     if len(rows) > 1:
                         yield unit(rows)
-                    at, rows = row[:2], []
+                    at, rows = row[:3], []
                 rows.append((*row, np.frombuffer(sets[i].as_py(), np.uint64)))
         if len(rows) > 1:
             yield unit(rows)
@@ -172,38 +172,60 @@ def _verify(similarity: float):
 def _shingle_sets(batches: Batches) -> Batches:
     hashes = WordHashes()
     for batch in slices(batches):
-        sets = [shingles(t or b"", hashes).tobytes() for t in as_bytes(batch.column(4)).to_pylist()]
+        sets = [shingles(t or b"", hashes).tobytes() for t in as_bytes(batch.column(5)).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:4], pa.array(sets, pa.binary())], ["key", "pool", "blocks", "copies", "shingles"]
+            [*batch.columns[:5], pa.array(sets, pa.binary())], ["key", "pool", "copies", "own", "others", "shingles"]
         )
 
 
+def _blocks_to_compare(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each ``own`` block of a ``pool`` the ``others``, itself included, that hold a candidate for one of its documents."""
+    placed = members.where("blocks > 1").join(classes.select("key", "prefixes"), "key")
+    together = (
+        placed.select("pool", "own", F.explode("prefixes").alias("prefix"))
+        .groupBy("pool", "prefix")
+        .agg(F.array_sort(F.collect_set("own")).alias("others"))
+        # The trees of one large group mostly name the same blocks.
+        .select("pool", "others")
+        .distinct()
+    )
+    pairs = together.select("pool", "others", F.explode("others").alias("own"))
+    pairs = pairs.select("pool", "own", F.explode("others").alias("other")).distinct()
+    return pairs.groupBy("pool", "own").agg(F.collect_list("other").alias("others"))
+
+
 def _links(documents: DataFrame, classes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """``key``, ``links`` and ``linked_to`` from every unit of work; a class may come from several."""
-    blocks = groups.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "pool").join(classes.select("key", "copies"), "key")
+    blocks = groups.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = groups.join(blocks, "pool").withColumn("own", F.expr("pmod(xxhash64(key), blocks)"))
+    placed = (
+        members.join(_blocks_to_compare(members, classes), ["pool", "own"], "left")
+        .join(classes.select("key", "copies"), "key")
+        .select("key", "pool", "copies", "own", F.coalesce("others", F.array("own")).alias("others"))
+    )
     texts = (
         documents.select(_row_key().alias("key"), "text")
-        .join(members, "key")
-        .select("key", "pool", "blocks", "copies", "text")
+        .join(placed, "key")
+        .select("key", "pool", "copies", "own", "others", "text")
         .dropDuplicates(["key"])
     )
     sets = map_batches(
-        texts, _shingle_sets, "key long, pool long, blocks int, copies long, shingles binary"
-    )
-    own, n = F.expr("pmod(xxhash64(key), blocks)").cast("int"), F.col("blocks")
-    # A unit for every pair of blocks, numbered by the smaller and the larger one.
-    units = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda other: F.struct(
-            (F.least(own, other) * n + F.greatest(own, other)).alias("unit"), F.when(own > other, 2).when(own < other, 1).otherwise(0).alias("side")
-        ),
+        texts, _shingle_sets, "key long, pool long, copies long, own long, others array<long>, shingles binary"
     )
+    own, other = F.col("own"), F.col("other")
     work = (
-        sets.select("pool", "key", "copies", "shingles", F.explode(units).alias("at"))
-        .select("pool", F.col("at.unit").alias("unit"), F.col("at.side").alias("side"), "key", "copies", "shingles")
-        .repartition("pool", "unit")
-        .sortWithinPartitions("pool", "unit", "key")
+        sets.select("pool", "key", "copies", "shingles", "own", F.explode("others").alias("other"))
+        .select(
+            "pool",
+            F.least(own, other).alias("low"),
+            F.greatest(own, other).alias("high"),
+            F.when(own > other, 2).when(own < other, 1).otherwise(0).alias("side"),
+            "key",
+            "copies",
+            "shingles",
+        )
+        .repartition("pool", "low", "high")
+        .sortWithinPartitions("pool", "low", "high", "key")
     )
     return map_batches(work, _verify(similarity), "key long, links long, linked_to long")
 
