@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidelog.plans import merges
+from tidelog.sinks import state as state_table
 from tidelog.sinks.bronze import redact_passwords
 from tidelog.sinks.landing import read_landed, write_landing
 from tidelog.sinks.state import apply_replay_batch, read_current, read_state
@@ -50,6 +51,31 @@ def test_repeated_micro_batch_changes_nothing(spark, tmp_path):
     assert ids(spark, state) == [1] and len(list((tmp_path / "state").iterdir())) == 2
 
 
+def test_a_merge_leaves_stored_files_alone_and_costs_its_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_table, "MERGES_BETWEEN_REWRITES", 2)
+    state = str(tmp_path / "state")
+    schema = state_table.state_schema(ORDERS)
+
+    def merge(*rows):
+        changes = [(key, 1, 1, lsn, None, None, None, lsn, 1, gone) for key, lsn, gone in rows]
+        apply_replay_batch(spark, state, spark.createDataFrame(changes, schema), ORDERS)
+        return {r.id: r.quantity for r in read_current(spark, state, ORDERS).collect()}
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "state").rglob("*.parquet")}
+
+    assert merge(*((key, 10, False) for key in range(100))) == dict.fromkeys(range(100), 10)
+    before = files()
+    assert merge((7, 12, False), (7, 11, False))[7] == 12
+    assert before.items() <= files().items()
+    assert spark.read.schema(schema).parquet(*map(str, files().keys() - before.keys())).count() == 1
+    assert 8 not in merge((8, 20, True), (7, 5, False))
+    # Time for a rewrite: a late change still cannot revive a deleted order.
+    found = merge((8, 19, False), (200, 1, False))
+    assert 8 not in found and found[7] == 12 and found[200] == 1
+    assert len(state_table.latest_folders(spark, state)) == 1
+
+
 def test_landing_a_batch_again_adds_only_what_is_missing(spark, tmp_path):
     records = spark.range(130).select(
         F.lit(None).cast("binary").alias("key"),
