@@ -51,6 +51,27 @@ def test_matches_plain_lookup(spark, monkeypatch, hot, starts):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_periodic_text_that_no_other_document_shares(spark):
+    texts = [sentence(1, 40) + "Orre " * 300, sentence(2, 13) * 9, sentence(3, 19000) + sentence(4, 9) * 6, sentence(5, 90)]
+    texts += ["q" * n for n in (100, 101)] + [sentence(6, 12) + "z" * 65_600]
+    rows = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    for i, (*_, kept) in enumerate(plain(texts, range(len(texts)))):
+        assert rows[i] == kept
+
+
+def test_equal_strings_of_one_run_are_found_where_places_restart():
+    for before in range(65_536 - 260, 65_536 + 20, 7):
+        text = sentence(before, 20_000).encode()[:before] + sentence(7, 9).encode()[:40] * 5
+        strings = {}
+        for start in range(before, len(text) - repeats.LENGTH + 1):
+            strings.setdefault(text[start : start + repeats.LENGTH], []).append(start)
+        first, count, anchor, again = repeats.anchors(text)
+        for starts in strings.values():
+            runs = {int(r) for r in first.searchsorted(starts, "right") - 1}
+            assert len(starts) == 1 or len(runs) > 1 or again[runs.pop()]
+        assert count.sum() == len(text) - repeats.LENGTH + 1 and len(anchor) == len(first)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = sentence(1, 60)
     rows = repeats.remove_repeats(documents(spark, [text, text, text], [3, 3, 4])).collect()

@@ -5,7 +5,8 @@ earlier: in a document with a smaller id, or further up in the same one.
 
 1. Where a text could repeat is found by its anchors.  The smallest hash of any
    ``GRAM`` bytes inside a string is the same wherever the string stands, so
-   neighbouring string starts share an anchor, and only anchors seen twice matter.
+   neighbouring string starts share an anchor, and only anchors seen twice matter:
+   in two runs of starts, or at two places of one run, as in periodic text.
 2. Each task holds a shard of documents.  Its suffixes at those places are put in
    order by interleave refinement, and only the first of equal strings goes on.
 3. The shards' remaining suffixes meet by anchor, where the same refinement merges
@@ -48,6 +49,7 @@ HOT = 20_000
 #: String starts ordered together, at most, unless one anchor has more.
 STARTS = 400_000
 _LAST = 2**63 - 1
+_PLACE = np.uint64(0xFFFF)
 
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -77,32 +79,42 @@ def _hashes(text: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: first start, number of starts, anchor."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one anchor: first start, number of starts, anchor, and whether it may repeat within."""
     if len(text) < LENGTH:
-        return (np.empty(0, np.int64),) * 3
+        return (*(np.empty(0, np.int64),) * 3, np.empty(0, bool))
     low = _hashes(np.frombuffer(text, np.uint8), GRAM)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0xD6E8FEB86659FD93)
     low ^= low >> np.uint64(32)
+    # 48 bits are enough to tell where to look, and shuffle smaller; the others tell which of equal hashes comes first.
+    low &= ~_PLACE
+    low |= np.arange(len(low), dtype=np.uint64) & _PLACE
     window, size = LENGTH - GRAM + 1, 1
     while size < window:
         step = min(size, window - size)
         low = np.minimum(low[:-step], low[step:])
         size += step
-    first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-    # 48 bits are enough to tell where to look, and shuffle smaller.
-    return first, np.diff(np.append(first, len(low))), (low[first] >> np.uint64(16)).view(np.int64)
+    # Equal strings of one run have their anchors at different places.
+    moves = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
+    anchor = (low[moves] >> np.uint64(16)).view(np.int64)
+    new = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+    first = moves[new]
+    count = np.diff(np.append(first, len(low)))
+    # Where places start again from 0, the first of equal hashes is not known.
+    restarts = first >> 16 != (first + count + window - 2) >> 16
+    return first, count, anchor[new], (np.diff(np.append(new, len(moves))) > 1) | restarts
 
 
 def _anchor_rows(batches: Batches) -> Batches:
     for batch in slices(batches):
         found = [anchors(t or b"") for t in as_bytes(batch.column(1)).to_pylist()]
         sizes = [len(f[0]) for f in found]
-        first, count, anchor = (np.concatenate([f[i] for f in found]) for i in range(3))
+        first, count, anchor, again = (np.concatenate([f[i] for f in found]) for i in range(4))
+        keys = np.repeat(batch.column(0).to_numpy(), sizes)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)), pa.array(first << 32 | count)],
-            ["anchor", "key", "starts"],
+            [pa.array(anchor), pa.array(keys), pa.array(first << 32 | count), pa.array(again)],
+            ["anchor", "key", "starts", "again"],
         )
 
 
@@ -263,10 +275,13 @@ def _row_key() -> Column:
 def repeated_strings(documents: DataFrame) -> DataFrame:
     """``key`` (of a document's id and text) and ``repeats``: runs of starts of strings that also start earlier."""
     keyed = documents.select(_row_key().alias("key"), "text")
-    runs = map_batches(keyed, _anchor_rows, "anchor long, key long, starts long")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1")
+    runs = map_batches(keyed, _anchor_rows, "anchor long, key long, starts long, again boolean")
+    shared = (
+        runs.groupBy("anchor").agg(F.count("*").alias("seen"), F.bool_or("again").alias("again")).where("seen > 1 OR again")
+    )
     places = (
-        runs.join(shared.select("anchor", (F.col("seen") > HOT).alias("hot")), "anchor")
+        runs.drop("again")
+        .join(shared.select("anchor", (F.col("seen") > HOT).alias("hot")), "anchor")
         .groupBy("key")
         .agg(F.collect_set(F.struct("starts", "anchor", "hot")).alias("runs"))
     )
