@@ -4,7 +4,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from tidelog.llm import urls
+from tidelog.llm import jobs, urls
 from tidelog.llm.vectors import top_k
 
 RULES = [("org/", "allow"), ("a.org/x/", "block"), ("a.org/x/1", "allow"), ("com/", "block")]
@@ -34,6 +34,19 @@ def test_addresses_match_plain_rules(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {i: plain(u) for i, u in enumerate(addresses)}
 
 
+def test_unwanted_sites_are_blocked_under_all_their_domains(spark, tmp_path):
+    sites = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+    hosts = [f"{sub}{site}.example.{domain}" for sub in ("", "m.") for site in sites for domain in ("com", "net", "org")]
+    rows = [(i, f"https://{host}/a") for i, host in enumerate([*hosts, "my-spam-farm.example.com"])]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.host: (r.listed, r.verdict) for r in jobs.judged_addresses(spark, str(tmp_path)).collect()}
+    assert found.pop("my-spam-farm.example.com")[0] is None
+    for host, (listed, verdict) in found.items():
+        assert listed == host.removeprefix("m.") + "/"
+        # A rule allows all of org, and rules come first.
+        assert verdict == ("allow" if host.endswith(".org") else "block")
+
+
 def test_digests_that_collide_are_told_apart(spark, monkeypatch):
     array = urls.DigestArray.build(spark.createDataFrame([("a.org/", "block")], "entry string, verdict string")).open()
     key = xxhash.xxh64_intdigest(b"a.org/")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +20,8 @@ ADDRESS_RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Hosts of advertising, betting, adult and spam pages.
-UNWANTED_HOSTS = (
-    "ads-track.example.com/",
-    "adult-x.example.com/",
-    "casino-win.example.net/",
-    "cheap-pills.example.net/",
-    "free-bets.example.net/",
-    "spam-farm.example.org/",
-)
+#: Table of advertising, betting, adult and spam sites, each under all its domains.
+UNWANTED_HOSTS = os.path.join(os.path.dirname(__file__), "unwanted_hosts.csv")
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +105,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed, by rules and a list of unwanted hosts."""
     rules = spark.createDataFrame(list(ADDRESS_RULES), "entry string, verdict string")
-    listed = spark.createDataFrame([(h,) for h in UNWANTED_HOSTS], "entry string")
+    listed = spark.createDataFrame(csv.read_csv(UNWANTED_HOSTS))
     return urls.judge_addresses(read_table(spark, root, "pages"), rules, listed)
 
 
