@@ -17,6 +17,7 @@ def test_every_token_lies_in_one_place(spark):
     reference = tokenizers.Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     texts = [None, "", "é ½ 12\n\n  x's", "a" * 5000, sentence(1, 9000)] + [sentence(s, s * 3) for s in range(2, 130)]
     texts += ["", ""] * 700
+    texts += ["<|endoftext|>", "one <|endoftext|>\n<|endoftext|>two", "a" + " " * 1_000_100 + "b", "\n\u3000" * 500_100 + "b"]
     rows = pack_documents(documents(spark, texts), FOLDER).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from functools import lru_cache
@@ -24,6 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ END_OF_DOCUMENT = 1
 _DOCUMENTS = 1_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPECIAL = "<|endoftext|>"
+#: The fast encoder's pattern fails on runs of white space of about a million characters.
+_LONG_RUN = 500_000
+_BLANKS = re.compile(rf"(?<!\s)\s{{{_LONG_RUN}}}")
 _SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "tier int, step_group long"
@@ -53,6 +59,19 @@ def byte_level_encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def full_tokenizer(folder: str) -> tokenizers.Tokenizer:
+    """The same vocabulary with its special token: slower, but without a limit on runs of white space."""
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """The text's ids, in which the special token has its own."""
+    if _SPECIAL in text or len(text) >= _LONG_RUN and _BLANKS.search(text):
+        return full_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return byte_level_encoder(folder).encode_ordinary(text)
+
+
 def pack(lengths: list[int], tiers: tuple[int, ...], last: bool) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
     """Full sequences as (tier, pieces), and the pieces left over.
 
@@ -102,7 +121,6 @@ def pack_documents(
     """One row per piece: which ids of a document lie where in which sequence."""
 
     def run(batches: Batches) -> Batches:
-        encoder = byte_level_encoder(tokenizer_dir)
         partition = TaskContext.get().partitionId() << 32
         counted = {"sequences": 0, "new": 0}
         per_tier: dict[int, int] = {}
@@ -136,7 +154,7 @@ def pack_documents(
         for batch in batches:
             ids_column, texts = batch.columns
             for at in range(batch.num_rows):
-                ids = encoder.encode_ordinary(texts[at].as_py() or "")
+                ids = token_ids(texts[at].as_py() or "", tokenizer_dir)
                 tokens = np.array([*ids, END_OF_DOCUMENT], "<u4")
                 carried.append((ids_column[at].as_py(), 0, len(tokens), tokens))
                 counted["new"] += 1
