@@ -28,6 +28,20 @@ def test_recurring_templates_stay_in_their_first_document_only(spark):
     assert drop_recurring_lines(docs).columns == docs.columns
 
 
+def test_short_notices_recur_whatever_name_they_hold(spark):
+    names = [sentence(s, 2).title() for s in range(100, 140)]
+    texts = [
+        f"{sentence(i, 9)}\nCopyright {1990 + i} {name}. All rights reserved.\nPosted by {name} in Sports\nPosted by {name.split()[0]}"
+        for i, name in enumerate(names)
+    ]
+    # Too few documents hold these.
+    texts += [f"seen near {name} last night" for name in names[:5]]
+    out = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert out[0] == texts[0]
+    assert all(out[i] == sentence(i, 9) for i in range(1, 40))
+    assert all(out[i] == texts[i] for i in range(40, 45))
+
+
 def test_shared_lines_of_many_documents_against_a_plain_count(spark):
     pool = [sentence(s, 6 + s % 5) for s in range(40)]
     texts = ["\n".join(pool[(i * 7 + j * j) % 40] for j in range(i % 6)) for i in range(200)]

@@ -5,8 +5,10 @@ other versions, notices with other names.  Numbers are generalised first; the tr
 then parses a line by its number of tokens and its leading tokens.  Below that,
 the rest of the line is cut into four segments and a template may leave any one
 of them open, so a line's paths are its exact form and one form for each open
-segment.  A template found in several documents recurs; the first document that
-holds it keeps its line and all others drop theirs.
+segment.  A line too short for segments may have one token open after its first two,
+or two neighbours from six tokens on, such as the name in a notice.  A template found
+in several documents recurs, one of a short line with an open name only if it is found
+in many; the first document that holds it keeps its line and all others drop theirs.
 
 Everything is built-in DataFrame functions.  Only hashes of paths are shuffled,
 counted on the map side first, so a line that a third of all documents share
@@ -27,12 +29,17 @@ LEADING = 3
 SEGMENTS = 4
 #: Shorter lines recur by chance.
 MIN_TOKENS = 3
-#: Shorter lines are too short to leave a segment open.
+#: Shorter lines are too short to leave a segment open, and have a name open instead.
 MIN_OPEN_TOKENS = 12
+#: Tokens before an open name, and the length from which a name may have two tokens.
+NAME_LEADING = 2
+MIN_LONG_NAME_TOKENS = 6
+#: Documents that a short line with an open name needs, counted as different ones of 64 groups of ids.
+NAME_DOCUMENTS = 10
 
 
 def _paths(line: Column) -> Column:
-    """Hashes of the tree paths that a line can take; the exact form comes first."""
+    """Hashes of the tree paths that a line can take; the exact form comes first.  Only paths with an open name are odd."""
     tokens = F.split(F.regexp_replace(F.trim(line), "[0-9][0-9.,:/-]*", "0"), " +")
 
     def of(tokens: Column) -> Column:
@@ -46,10 +53,17 @@ def _paths(line: Column) -> Column:
         open_ = F.array(
             *(F.xxhash64(F.lit(i), node, *(p for j, p in enumerate(parts) if j != i)) for i in range(SEGMENTS))
         )
+        name = F.when(n < MIN_LONG_NAME_TOKENS, 1).otherwise(2)
+        named = F.transform(
+            F.sequence(F.lit(NAME_LEADING), n - name),
+            lambda i: F.xxhash64(i, n, F.slice(tokens, 1, i), F.slice(tokens, i + name + 1, n)).bitwiseOR(F.lit(1)),
+        )
+        even = F.when(n < MIN_OPEN_TOKENS, exact).otherwise(F.concat(exact, open_))
+        even = F.transform(even, lambda path: path.bitwiseAND(F.lit(-2)))
         return (
             F.when(n < MIN_TOKENS, F.array().cast("array<bigint>"))
-            .when(n < MIN_OPEN_TOKENS, exact)
-            .otherwise(F.concat(exact, open_))
+            .when(n < MIN_OPEN_TOKENS, F.concat(even, named))
+            .otherwise(even)
         )
 
     return F.transform(F.array(tokens), of)[0]
@@ -70,8 +84,12 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
         )
         .select("key", "document", "line", F.explode("paths").alias("path"))
     )
+    group = F.expr("shiftleft(1L, cast(pmod(xxhash64(document), 64) as int))")
     recurring = (
-        paths.groupBy("path").agg(F.min("document").alias("first"), F.max("document").alias("last")).where("first < last")
+        paths.groupBy("path")
+        .agg(F.min("document").alias("first"), F.max("document").alias("last"), F.bit_or(group).alias("groups"))
+        .where("first < last")
+        .where((F.col("path").bitwiseAND(F.lit(1)) == 0) | (F.bit_count("groups") >= NAME_DOCUMENTS))
     )
     return (
         paths.join(recurring.select("path", "first"), "path")
