@@ -8,7 +8,7 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import decontaminate, jaccard, packing, pii, quality, repeats, secrets, templates, urls, vectors
+from tidelog.llm import decontaminate, jaccard, packing, pii, quality, repeats, secrets, templates, urls, vectors, whitening
 from tidelog.llm.spans import count_of, spans_text
 from tidelog.sources.tables import read_table
 
@@ -112,3 +112,17 @@ def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vector, among all others."""
     return vectors.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight whitened axes of largest variance, one row for each axis."""
+    white = whitening.whiten(read_table(spark, root, "embeddings"))
+    return white.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
