@@ -123,3 +123,34 @@ def with_max_before(
     carry = slice_max.select(*keys, PID, F.max("_slice_max").over(earlier).alias("_carry_max"))
     joined = local.join(carry, [*keys, PID], "left")
     return joined.select(*df.columns, F.greatest("_local_max", "_carry_max").alias(out))
+
+
+def with_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: dict[str, str],
+    aggregate: str = "sum",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add running totals: each name in ``cols`` totals its column over the key's rows up to this one.
+
+    ``aggregate`` is ``sum`` or ``bit_xor``.  Rows that tie in ``order`` are taken in any order.
+    """
+    total = {"sum": F.sum, "bit_xor": F.bit_xor}[aggregate]
+    sliced = _sliced(df, keys, order, partitions)
+    within = Window.partitionBy(*keys, PID).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(*keys, PID).agg(*(total(c).alias(out) for out, c in cols.items()))
+    carry = slices.select(*keys, PID, *(total(out).over(earlier).alias(f"_carry_{out}") for out in cols))
+    # Only a key cut by a slice's edge has something to carry: at most one for each slice.
+    carry = carry.where(F.coalesce(*(F.col(f"_carry_{out}") for out in cols)).isNotNull())
+    joined = sliced.withColumns({f"_local_{out}": total(c).over(within) for out, c in cols.items()}).join(
+        F.broadcast(carry), [*keys, PID], "left"
+    )
+
+    def both(out: str) -> Column:
+        local, carried = F.col(f"_local_{out}"), F.coalesce(F.col(f"_carry_{out}"), F.lit(0))
+        return (local.bitwiseXOR(carried) if aggregate == "bit_xor" else local + carried).alias(out)
+
+    return joined.select(*df.columns, *(both(out) for out in cols))
