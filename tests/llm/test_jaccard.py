@@ -84,3 +84,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == sorted([(i, 0) for i in range(41)] + [(100 + i, 100) for i in range(30)])
+
+
+def test_one_row_of_each_class_stays(spark):
+    base = sentence(8, 100)
+    texts = [base, base, near_copy(base, 1, 1), near_copy(base, 2, 1), sentence(9, 50), sentence(9, 50), "alone"]
+    docs = documents(spark, texts, [4, 4, None, 7, None, None, 1])
+    docs = docs.selectExpr("*", "1 AS key", "2 AS `a.b`", "3 AS document")
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == sorted([(4, base), (-1, texts[4]), (1, "alone")])

@@ -58,3 +58,21 @@ def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["one two three", "one two three", "one two three"], [3, 3, None]).withColumn("dropped", F.lit(1))
     assert sorted(r.text for r in drop_recurring_lines(docs).collect()) == ["", "one two three", "one two three"]
     assert drop_recurring_lines(documents(spark, [])).count() == 0
+
+
+def test_rows_of_numbers_are_dropped_only_as_exact_copies(spark):
+    tables = [
+        "year month day\n2019 12 7\n| 3 | 4 | 5 |\nBerlin 3.4 12",
+        "1987 3 55\n2020 1 1\n| 8 | 4 | 5 |\nBerlin 17 9\n2019 12 7",
+        "2024 6 30\n12 1 1",
+    ]
+    out = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, tables)).collect()}
+    assert out == {0: tables[0], 1: tables[1].removesuffix("\n2019 12 7"), 2: tables[2]}
+
+
+def test_very_long_texts_and_columns_of_any_name(spark):
+    text = "\n".join(sentence(s, 8) for s in range(40_000))
+    docs = documents(spark, [text, text + "\nown words of this one"]).withColumns({"key": F.lit(1), "a.b": F.lit(2), "document": F.lit(3)})
+    out = drop_recurring_lines(docs)
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {0: text, 1: "own words of this one"}

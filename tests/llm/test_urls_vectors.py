@@ -83,3 +83,18 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
             expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:5], 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_components_take_part_and_never_overflow(spark):
+    from tidelog.llm import vectors
+
+    pick = random.Random(2)
+    sizes = (1.0, 2.0**20, 2.0**23, 2.0**26, 2.0**60)
+    rows = [(i, [pick.uniform(-1, 1) * sizes[i % 5] for _ in range(32)]) for i in range(60)]
+    found = vectors.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=4).collect()
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows}
+    expected = []
+    for query, q in whole.items():
+        scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in whole.items() if i != query)[:4]
+        expected += [(query, rank, i, -s if -s < 2**63 else None) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)

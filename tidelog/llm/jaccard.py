@@ -230,19 +230,13 @@ def _links(documents: DataFrame, classes: DataFrame, groups: DataFrame, similari
     return map_batches(work, _verify(similarity), "key long, links long, linked_to long")
 
 
-def jaccard_join(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: its class of near-duplicates and its number of links.
-
-    ``class_id`` is the smallest document id among all documents connected by
-    links, ``n_links`` the number of other documents at ``similarity`` or more,
-    copies included, and ``n_copies`` those with the same shingles.
-    """
+def _grouped(documents: DataFrame, similarity: float) -> DataFrame:
+    """The rows of :func:`jaccard_join`, and ``kept``: the ``key`` of the document that stands for each class."""
     checkpoint_root(documents.sparkSession)
     signed = _signatures(documents, similarity).checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     classes = signed.groupBy("copies_of").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"),
-        F.count("*").alias("copies"),
-        F.first("prefixes").alias("prefixes"),
+        F.min(first).alias("first"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")
     )
     classes = classes.select("copies_of", "first.key", "first.doc_id", "copies", "prefixes").checkpoint()
     links = _links(documents, classes, _candidate_groups(classes), similarity).checkpoint()
@@ -250,23 +244,37 @@ def jaccard_join(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     per_class = (
         classes.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(joined.select(F.col("node").alias("key"), "root"), "key", "left")
-        .select("copies_of", "doc_id", "copies", F.coalesce("links", F.lit(0)).alias("links"),
+        .select("copies_of", first.alias("first"), "copies", F.coalesce("links", F.lit(0)).alias("links"),
                 F.coalesce("root", "key").alias("root"))
         .checkpoint()
     )
-    names = per_class.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    result = per_class.join(names, "root").select("copies_of", "class_id", "copies", "links")
+    names = per_class.groupBy("root").agg(F.min("first").alias("class"))
+    result = per_class.join(names, "root").select("copies_of", "class", "copies", "links")
     return signed.select("key", "doc_id", "copies_of").join(result, "copies_of").select(
-        "key", "doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_copies")
+        "key",
+        "doc_id",
+        F.col("class.doc_id").alias("class_id"),
+        (F.col("links") + F.col("copies") - 1).alias("n_links"),
+        F.col("copies").alias("n_copies"),
+        F.col("class.key").alias("kept"),
     )
 
 
+def jaccard_join(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: its class of near-duplicates and its number of links.
+
+    ``class_id`` is the smallest document id among all documents connected by
+    links, ``n_links`` the number of other documents at ``similarity`` or more,
+    copies included, and ``n_copies`` those with the same shingles.
+    """
+    return _grouped(documents, similarity).drop("kept")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without near-duplicates: the smallest id of each class stays, all columns kept."""
-    keep = (
-        jaccard_join(documents, similarity)
-        .where("doc_id = class_id OR class_id IS NULL")
-        .select(F.col("key").alias("__key"))
-        .distinct()
-    )
-    return documents.withColumn("__key", _row_key()).join(keep, "__key", "left_semi").select(*documents.columns)
+    """The documents without near-duplicates, all columns kept.
+
+    Exactly one row of each class stays: one with the smallest id, or any one if no row has an id.
+    """
+    keep = _grouped(documents, similarity).where("key = kept").select("key").distinct()
+    rows = documents.select(_row_key().alias("key"), F.expr("struct(*)").alias("document"))
+    return rows.join(keep, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

@@ -9,6 +9,8 @@ segment.  A line too short for segments may have one token open after its first
 or two neighbours from six tokens on, such as the name in a notice.  A template found
 in several documents recurs, one of a short line with an open name only if it is found
 in many; the first document that holds it keeps its line and all others drop theirs.
+A template needs fixed words: in a line that is mostly numbers, such as a row of a
+table, nothing is generalised, so only exact copies of it recur.
 
 Everything is built-in DataFrame functions.  Only hashes of paths are shuffled,
 counted on the map side first, so a line that a third of all documents share
@@ -22,6 +24,8 @@ lines all recur is left with an empty text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +44,11 @@ NAME_DOCUMENTS = 10
 
 def _paths(line: Column) -> Column:
     """Hashes of the tree paths that a line can take; the exact form comes first.  Only paths with an open name are odd."""
-    tokens = F.split(F.regexp_replace(F.trim(line), "[0-9][0-9.,:/-]*", "0"), " +")
+
+    def general_or_exact(raw: Column, general: Column, tokens: Column) -> Column:
+        worded = (general == raw) | (F.regexp_count(general, F.lit(r"\pL+")) * 2 > F.size(tokens))
+        exact = F.when(F.size(tokens) >= MIN_TOKENS, F.array(F.xxhash64(F.lit(-2), raw).bitwiseAND(F.lit(-2))))
+        return F.when(worded, of(tokens)).otherwise(F.coalesce(exact, F.array().cast("array<bigint>")))
 
     def of(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -66,7 +74,16 @@ def _paths(line: Column) -> Column:
             .otherwise(even)
         )
 
-    return F.transform(F.array(tokens), of)[0]
+    def let(value: Column, body: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(value), body)[0]
+
+    return let(
+        F.trim(line),
+        lambda raw: let(
+            F.regexp_replace(raw, "[0-9][0-9.,:/-]*", "0"),
+            lambda general: let(F.split(general, " +"), lambda tokens: general_or_exact(raw, general, tokens)),
+        ),
+    )
 
 
 def _document_key() -> Column:
@@ -104,14 +121,15 @@ def drop_recurring_lines(documents: DataFrame, counts: bool = False) -> DataFram
 
     With ``counts``, two columns follow: ``n_lines`` in the input and ``n_dropped``.
     """
-    dropped = recurring_lines(documents).select(F.col("key").alias("__key"), F.col("dropped").alias("__dropped"))
-    joined = documents.withColumn("__key", _document_key()).join(dropped, "__key", "left")
-    lines = F.split("text", "\n")
-    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__dropped"))
-    text = F.array_join(F.transform(F.arrays_zip(kept.alias("i")), lambda at: lines[at["i"]]), "\n")
-    text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(text)
+    rows = documents.select(_document_key().alias("key"), F.expr("struct(*)").alias("document"))
+    joined = rows.join(recurring_lines(documents), "key", "left")
+    text = F.col("document.text")
+    lines = F.split(text, "\n")
+    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"))
+    left = F.array_join(F.transform(F.arrays_zip(kept.alias("i")), lambda at: lines[at["i"]]), "\n")
     sizes = [
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("__dropped"), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
     ]
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns), *sizes[: 2 * counts])
+    document = F.col("document").withField("text", F.when(F.col("dropped").isNull(), text).otherwise(left))
+    return joined.select(document.alias("document"), *sizes[: 2 * counts]).select("document.*", *("n_lines", "n_dropped")[: 2 * counts])

@@ -65,4 +65,6 @@ def slices(batches: Batches, rows: int = 500) -> Batches:
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package at hand in the workers."""
     ship_package(df.sparkSession)
+    if any("." in name for name in df.columns):  # mapInArrow would read such a name as a field of a column
+        df = df.toDF(*(f"column{i}" for i in range(len(df.columns))))
     return df.mapInArrow(function, schema)

@@ -8,14 +8,20 @@ read in the order of their bounds until the k-th best result so far is at least
 the next bound, so that nothing unread can enter.  The units' best results are
 merged for each query.
 
-Defined results: vectors that are null or hold a null or non-finite component, or
-one of 2^24 or more in size, take no part; missing components of shorter vectors
-count as zero; equal scores are ranked by the smaller id; rows that repeat an id are
+Vectors with components so large that a score might not fit 64 bits are compared with
+exact arithmetic instead, without cells.
+
+Defined results: vectors that are null or hold a null or non-finite component take no
+part, all others do; a score that does not fit 64 bits is null, and ranked in double
+precision; missing components of shorter vectors count as zero; equal scores are ranked by the smaller id; rows that repeat an id are
 vectors of their own, and each query has every other row as a candidate.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +34,11 @@ from tidelog.session import checkpoint_root
 CELLS = 32
 VECTOR_BLOCK = 1_024
 QUERY_BLOCK = 2_048
-_LARGEST = 2.0**24
+
+
+_FOUND = pa.schema(
+    {"row": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "near": pa.float64(), "score": pa.int64()}
+)
 
 
 def _whole(scale: int):
@@ -37,9 +47,10 @@ def _whole(scale: int):
             keep, vectors = [], []
             for vector in batch.column(2):
                 x = np.array(vector.as_py() if vector.is_valid else [np.nan], np.float64)
-                usable = bool((np.abs(x) < _LARGEST).all())
+                usable = bool(np.isfinite(x).all())
                 keep.append(usable)
-                vectors.append(np.floor(scale * x).astype("<i8").tobytes() if usable else b"")
+                # A whole number of any size that is floor(scale * x) is a double too.
+                vectors.append(np.floor(scale * x).astype("<f8").tobytes() if usable else b"")
             columns = [*batch.columns[:2], pa.array(vectors, pa.binary()), *batch.columns[3:]]
             yield pa.RecordBatch.from_arrays(columns, ["row", "vec_id", "vector", "query"]).filter(pa.array(keep))
 
@@ -47,12 +58,24 @@ def _whole(scale: int):
 
 
 def _matrix(vectors: list[bytes]) -> np.ndarray:
-    out = np.zeros((len(vectors), max(map(len, vectors)) // 8), np.int64)
+    out = np.zeros((len(vectors), max(map(len, vectors)) // 8))
     for i, v in enumerate(vectors):
-        out[i, : len(v) // 8] = np.frombuffer(v, "<i8")
+        out[i, : len(v) // 8] = np.frombuffer(v, "<f8")
     return out
 
 
+def _exact_scores(query: np.ndarray, vectors: np.ndarray) -> list[int]:
+    query = [int(x) for x in query]
+    return [sum(a * int(b) for a, b in zip(query, v, strict=True)) for v in vectors]
+
+
+def _as_double(score: int) -> float:
+    try:
+        return float(score)
+    except OverflowError:
+        return math.copysign(math.inf, score)
+
+
 def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int):
     """For each query the places and scores of its ``k`` best vectors; ``own`` holds its own place or -1."""
     low, high = vectors.min(0), vectors.max(0)
@@ -89,17 +112,35 @@ def _search(k: int):
         if not queries or not others:
             return None
         matrix = _matrix([r[5] for r in [*queries, *others]])
-        place = {r[3]: i for i, r in enumerate(others)}
+        fits = np.abs(matrix).max(1, initial=0) < 2.0**31 / math.sqrt(matrix.shape[1] or 1)
+        near, far = fits[: len(queries)], fits[len(queries) :]
         ids = np.array([r[4] for r in others])
-        own = np.array([place.get(r[3], -1) for r in queries])
-        out = [[], [], [], []]
-        found = best_in_block(matrix[: len(queries)], matrix[len(queries) :], own, ids, k)
-        for query, (places, scores) in zip(queries, found, strict=True):
-            for column, values in zip(
-                out, ([query[3]] * len(places), [query[4]] * len(places), ids[places], scores), strict=True
-            ):
-                column.extend(values)
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["row", "query_id", "vec_id", "score"])
+        out = []
+
+        def add(query: int, places: Iterable[int], scores: Iterable[int]) -> None:
+            _, _, _, row, query_id, _ = queries[query]
+            out.extend(
+                (row, query_id, int(ids[p]), _as_double(s), s if -(2**63) <= s < 2**63 else None)
+                for p, s in zip(places, map(int, scores), strict=True)
+            )
+
+        if near.any() and far.any():
+            small = np.flatnonzero(far)
+            place = {others[i][3]: at for at, i in enumerate(small)}
+            asked = np.flatnonzero(near)
+            own = np.array([place.get(queries[q][3], -1) for q in asked])
+            whole = matrix[len(queries) :][far].astype(np.int64)
+            found = best_in_block(matrix[asked].astype(np.int64), whole, own, ids[far], k)
+            for query, (places, scores) in zip(asked, found, strict=True):
+                add(query, small[places], scores)
+        for query in range(len(queries)) if not far.all() else np.flatnonzero(~near):
+            left = [i for i in (np.flatnonzero(~far) if near[query] else range(len(others))) if others[i][3] != queries[query][3]]
+            scores = _exact_scores(matrix[query], matrix[len(queries) :][left])
+            best = sorted(range(len(left)), key=lambda i: (-scores[i], ids[left[i]]))[:k]
+            add(query, [left[i] for i in best], [scores[i] for i in best])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in out], t) for i, t in enumerate(_FOUND.types)], _FOUND.names
+        )
 
     def run(batches: Batches) -> Batches:
         at, rows = None, []
@@ -144,8 +185,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 20, scale: int = 64)
         )
     )
     placed = units.repartition("a", "b").sortWithinPartitions("a", "b")
-    found = map_batches(placed, _search(k), "row long, query_id long, vec_id long, score long")
-    order = W.partitionBy("row").orderBy(F.desc("score"), "vec_id")
+    found = map_batches(placed, _search(k), "row long, query_id long, vec_id long, near double, score long")
+    order = W.partitionBy("row").orderBy(F.desc("near"), F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )
