@@ -2,6 +2,11 @@
 
 Each stage takes the documents that its predecessor kept and returns those it
 keeps, with the same columns; the last returns the packed pieces.
+
+Defined results: columns beside ``doc_id`` and ``text`` pass through, whatever their names;
+null and empty texts are rejected or packed as the stages define it; rows that repeat are
+near-duplicates, of which one stays; texts of any length are handled whole; an empty
+table gives no pieces, but labels are needed to fit the classifier.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.llm import decontaminate, jaccard, packing, quality, templates
 from tidelog.session import new_work_dir
@@ -18,8 +24,10 @@ from tidelog.sources.tables import read_table
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality.score_quality(docs, model)
-    return scored.where(scored[-1] >= quality.THRESHOLD).drop(scored[-1])
+    # Columns by position, since documents may have one named like the score.
+    places = [f"column{i}" for i in range(len(docs.columns))]
+    scored = quality.score_quality(docs, model).toDF(*places, "score")
+    return scored.where(F.col("score") >= quality.THRESHOLD).drop("score").toDF(*docs.columns)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
