@@ -139,3 +139,49 @@ def test_preview_prints_and_keeps_the_first_rows(spark, tmp_path, capsys):
     st.preview_stream(stream, str(tmp_path / "checkpoint"), rows=4, keep=str(tmp_path / "shown"))
     assert spark.read.parquet(str(tmp_path / "shown")).count() == 4
     assert "Batch 0" in capsys.readouterr().out
+
+
+def _records(spark, ids):
+    """Made-up topic records, one a second."""
+    return ids.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.concat(F.lit("v"), "id").cast("binary").alias("value"),
+        F.lit("cdc.sales.orders").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(1_772_420_000) + F.col("id")).alias("timestamp"),
+    )
+
+
+def test_landing_a_topic_that_grows_keeps_each_record_once(spark, tmp_path):
+    root = str(tmp_path / "landing")
+
+    def landed():
+        return sorted(r.offset for r in read_landed(spark, root).collect())
+
+    write_landing(_records(spark, spark.range(7)), root)
+    first = {p: p.read_text() for p in (tmp_path / "landing").glob("cdc*/*/*/*.json")}
+    write_landing(_records(spark, spark.range(27)), root)
+    assert landed() == list(range(27))
+    write_landing(_records(spark, spark.range(25, 60)), root)
+    assert landed() == list(range(60))
+    # Records between those that are there already, as when a reader skipped some.
+    write_landing(_records(spark, spark.range(70, 90, 2)), root)
+    write_landing(_records(spark, spark.range(60, 95)), root)
+    assert landed() == list(range(95))
+    assert all(p.read_text() == text for p, text in first.items())
+
+
+def test_a_stopped_landing_run_shows_nothing_and_can_be_repeated(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_landing(_records(spark, spark.range(30)), root)
+    bad = F.when(F.col("offset") < 150, F.col("value")).otherwise(F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        write_landing(_records(spark, spark.range(200)).withColumn("value", bad), root)
+    # A run that died without a chance to tidy up: its mark and its files are still there.
+    hour = next((tmp_path / "landing").glob("cdc*/*/*"))
+    (tmp_path / "landing" / "_writing" / "dead").touch()
+    (hour / "0000000000-00000000000000000900.dead.json").write_text('{"partition":0,"offset":900,"value":"x"}\n')
+    assert sorted(r.offset for r in read_landed(spark, root).collect()) == list(range(30))
+    write_landing(_records(spark, spark.range(200)), root)
+    assert sorted(r.offset for r in read_landed(spark, root).collect()) == list(range(200))

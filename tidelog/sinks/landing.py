@@ -2,22 +2,31 @@
 
 Files go under ``<root>/<topic>/<yyyy-MM-dd>/<HH>/``, hold at most
 ``max_records`` records of one topic partition, date and hour, are uncompressed
-and keep null fields.  A file is named by its partition and first offset, so
-records that are landed again get the name that is already there.  Spark writes
-each file to a folder of its own in a staging folder of the run; the finished
-files are then moved to the bare layout, and landed files are never rewritten.
+and keep null fields.  Topics may grow and be landed again into the same
+folder, from any offset: a record that the folder holds already is not written again,
+and landed files are never changed.
+
+The tasks write the final files themselves, through a data source of this module.
+While a run writes, a mark under ``_writing`` names it, and readers pass over its
+files; removing the mark publishes all of them at once.  A stopped run leaves its
+mark, so nothing of it is ever seen.  One run at a time lands into a folder.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from tidelog.functions.landing import landing_date, landing_hour, pad_offset, pad_partition, utc_wall_clock
+from tidelog.functions.landing import file_stem, landing_date, landing_hour, utc_wall_clock
+from tidelog.session import ship_package
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -28,6 +37,10 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("timestamp", T.StringType()),
     ]
 )
+#: Folders of runs that still write, and of reports on those that ended.
+WRITING = "_writing"
+RUNS = "_runs"
+_FOLDER = ("topic", "date", "hour")
 
 
 def landing_frame(records: DataFrame) -> DataFrame:
@@ -45,52 +58,138 @@ def landing_frame(records: DataFrame) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def _open(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """File system and path for tasks, which have no JVM at hand."""
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = f"file://{path.removeprefix('file:')}"
+    return arrow_fs.FileSystem.from_uri(path)
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    """What one task wrote."""
+
+    files: list[str]
+    records: int
+
+
+class LandingWriter(DataSourceWriter):
+    """Writes each task's sorted lines to files and publishes them together."""
+
+    def __init__(self, root: str, run: str, max_records: int):
+        self.root, self.run, self.max_records = root, run, max_records
+
+    def write(self, iterator: Iterator[Row]) -> Written:
+        system, root = _open(self.root)
+        done, group, lines, name = Written([], 0), None, [], ""
+
+        def close() -> None:
+            if lines:
+                folder = "/".join([root, *group[:3]])
+                system.create_dir(folder, recursive=True)
+                with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
+                    out.write("".join(f"{line}\n" for line in lines).encode())
+                done.files.append(f"{folder}/{name}")
+                done.records += len(lines)
+                lines.clear()
+
+        for row in iterator:
+            if len(lines) == self.max_records or group != row[:4]:
+                close()
+                # A repeated task writes the same files under the same names.
+                group, name = row[:4], f"{row.stem}.{self.run}.json"
+            lines.append(row.line)
+        close()
+        return done
+
+    def commit(self, messages: list[Written | None]) -> None:
+        system, root = _open(self.root)
+        done = [m for m in messages if m]
+        report = {"files": sum(len(m.files) for m in done), "records": sum(m.records for m in done)}
+        system.create_dir(f"{root}/{RUNS}", recursive=True)
+        with system.open_output_stream(f"{root}/{RUNS}/{self.run}.json", compression=None) as out:
+            out.write(json.dumps(report).encode())
+        system.delete_file(f"{root}/{WRITING}/{self.run}")
+
+    def abort(self, messages: list[Written | None]) -> None:
+        """Remove the files of tasks that ended; the mark stays and hides all others."""
+        system, _ = _open(self.root)
+        for message in messages:
+            for file in message.files if message else []:
+                system.delete_file(file)
+
+
+class LandingFiles(DataSource):
+    """The data source behind :func:`write_landing`; rows carry a folder, a file name and a finished line."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tidelog_landing"
+
+    def schema(self) -> str:
+        return "topic string, date string, hour string, partition int, stem string, line string"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> LandingWriter:
+        return LandingWriter(self.options["path"], self.options["run"], int(self.options["max_records"]))
+
+
+def _landed_folders(spark: SparkSession, root: str) -> set[tuple[str, ...]]:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/[!_]*/*/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {tuple(status.getPath().toString().split("/")[-3:]) for status in found or []}
 
 
 def write_landing(records: DataFrame, root: str, max_records: int = 20) -> int:
-    """Land records; returns the number of files placed.
+    """Land the records that ``root`` does not hold yet; returns the number of files written.
 
-    Landing the same batch of records again, also after a stop halfway, adds
-    only the files that are missing.
+    Only landed folders that the records belong to are read again to find what is missing.
     """
-    spark = records.sparkSession
-    staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
-    group = ["topic", "date", "hour", "partition"]
-    place = F.row_number().over(W.partitionBy(*group).orderBy("offset")) - 1
-    numbered = landing_frame(records).withColumn("part", F.floor(place / max_records))
-    first = F.min("offset").over(W.partitionBy(*group, "part"))
-    name = F.concat_ws("-", pad_partition(F.col("partition")), pad_offset(first))
+    spark, root = records.sparkSession, root.rstrip("/")
+    rows = landing_frame(records)
+    if stored := _landed_folders(spark, root):
+        # One row for each topic and hour.
+        shared = stored & {tuple(r) for r in rows.select(*_FOLDER).distinct().collect()}
+        if shared:
+            known = read_landed(spark, root, shared).select("topic", "partition", "offset").distinct()
+            rows = rows.join(known, ["topic", "partition", "offset"], "left_anti")
+    line = F.to_json(F.struct(*LANDED_SCHEMA.names), {"ignoreNullFields": "false"})
+    stem = file_stem(F.col("partition"), F.col("offset"))
+    run = uuid.uuid4().hex[:12]
+    system, path = _open(root)
+    system.create_dir(f"{path}/{WRITING}", recursive=True)
+    system.open_output_stream(f"{path}/{WRITING}/{run}").close()
+    ship_package(spark)
+    spark.dataSource.register(LandingFiles)
     (
-        numbered.withColumn("file", name)
-        .drop("part")
-        .repartition("topic", "date", "hour", "file")
-        .sortWithinPartitions("topic", "date", "hour", "file", "offset")
-        .write.partitionBy("topic", "date", "hour", "file")
-        .option("ignoreNullFields", "false")
-        .option("compression", "none")
-        .json(staging)
+        # Sorted by range, so that the records of one busy hour are shared out too.
+        rows.repartitionByRange(*_FOLDER, "partition", "offset")
+        .sortWithinPartitions(*_FOLDER, "partition", "offset")
+        .select(*_FOLDER, "partition", stem.alias("stem"), line.alias("line"))
+        .write.format(LandingFiles.name())
+        .mode("append")
+        .options(run=run, max_records=max_records)
+        .save(root)
     )
-    fs, jvm = _fs(spark, staging)
-    placed = 0
-    # Listing and moving touch one path per written file: metadata only.
-    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/topic=*/date=*/hour=*/file=*/part-*.json")) or []:
-        source = st.getPath()
-        topic, date, hour, file = (part.split("=", 1)[1] for part in source.toString().split("/")[-5:-1])
-        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{topic}/{date}/{hour}")
-        target = jvm.org.apache.hadoop.fs.Path(folder, f"{file}.json")
-        if not fs.exists(target):
-            fs.mkdirs(folder)
-            placed += bool(fs.rename(source, target))
-    return placed
-
-
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records read back with topic, date and hour from their folders."""
-    raw = spark.read.schema(LANDED_SCHEMA).json(f"{root.rstrip('/')}/*/*/*/*.json")
+    with system.open_input_stream(f"{path}/{RUNS}/{run}.json", compression=None) as report:
+        return json.loads(report.read())["files"]
+
+
+def _unfinished(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{WRITING}/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getName() for status in found or []]
+
+
+def read_landed(spark: SparkSession, root: str, folders: set[tuple[str, ...]] | None = None) -> DataFrame:
+    """Published records with topic, date and hour from their folders; all of them, or those of some folders."""
+    root = root.rstrip("/")
+    paths = [f"{root}/[!_]*/*/*/*.json"] if folders is None else [f"{root}/{'/'.join(f)}" for f in sorted(folders)]
+    raw = spark.read.schema(LANDED_SCHEMA).json(paths)
+    run = F.element_at(F.split(F.col("_metadata.file_name"), r"\."), -2)
+    if hidden := _unfinished(spark, root):
+        raw = raw.where(~run.isin(hidden))
     parts = F.split(F.col("_metadata.file_path"), "/")
     return raw.select(
         F.element_at(parts, -4).alias("topic"),
