@@ -81,3 +81,18 @@ def test_changed_columns_brute_force(spark, sf_small):
         expected[key] = sorted(c for c in declared[table] if before.get(c) != after.get(c))
     got = {(r.table_name, r.key_id, r.lsn): list(r.changed) for r in ch.changed_columns(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_each_landing_hour_becomes_a_version(spark, sf_mid, tmp_path):
+    from tidelog.sinks import versions
+
+    state = str(tmp_path / "state")
+    assert_same_rows(rows(mj.replay_hourly_batches(spark, sf_mid, state)), duck(ORDERS_CURRENT_STATE_SQL, sf_mid))
+    hours = mj._hourly_changes(spark, sf_mid).select("landed_hour").distinct().count()
+    found = versions._versions(spark, state)
+    assert hours > 600 and sum(name.startswith("changes=") for _, name in found) == hours
+    assert [n for n, _ in found] == list(range(hours + 2, 0, -1)) and len(versions.latest_folders(spark, state)) == 1
+    # A version holds the newest change of each key in its hour, as a merge of that hour alone would write it.
+    third = sorted(r[0] for r in mj._hourly_changes(spark, sf_mid).select("landed_hour").distinct().collect())[2]
+    alone = mj._hourly_changes(spark, sf_mid).where(F.col("landed_hour") == F.lit(third)).select("id").distinct().count()
+    assert spark.read.parquet(f"{state}/changes=000000004").count() == alone

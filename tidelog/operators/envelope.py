@@ -97,6 +97,11 @@ def path_columns(file_path: Column, specs: tuple[TableSpec, ...], prefix: str) -
     }
 
 
+def holds_one_value(line: Column) -> Column:
+    """Whether a line is exactly one JSON value: it is then the first of two in an array."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def parse_change_lines(
     lines: DataFrame,
     specs: tuple[TableSpec, ...] = SALES_TABLES,
@@ -111,7 +116,8 @@ def parse_change_lines(
     * folder facts: ``segments``, ``topic``, ``table_name`` (from the folder),
       ``depth_ok``, ``in_scope`` (a read file of a known table),
       ``landed_hour``;
-    * ``is_corrupt`` (not valid JSON) and ``is_null_record`` (valid, null value);
+    * ``is_corrupt`` (not exactly one JSON value) and ``is_null_record`` (valid, but no
+      envelope: a null value, or no object at all);
     * envelope fields: ``op``, ``merge_op``, ``lsn``, ``tx_id``, ``source_ts_ms``,
       ``ts_ms``, ``snapshot``, ``source_table``, ``source_schema``, the whole
       ``source`` and ``transaction``;
@@ -122,12 +128,11 @@ def parse_change_lines(
     image = union_image_schema(specs)
     # Filters are not pushed through an explode, which would repeat the parsing in each of them.
     parse = F.from_json(F.col("line"), line_schema(image, raw_after), JSON_OPTIONS)
-    lines = lines.select("*", F.explode(F.array(parse)).alias("_parsed"))
-    parsed = F.col("_parsed")
-    # A type clash also fills the corrupt slot; only text that is not JSON
-    # at all counts as corrupt.
-    is_corrupt = parsed[CORRUPT].isNotNull() & F.json_object_keys(F.col("line")).isNull()
-    v = parsed["value"]
+    lines = lines.select("*", F.explode(F.array(F.struct(parse.alias("line"), holds_one_value(F.col("line")).alias("valid")))).alias("_parsed"))
+    # The parser stops after a line's first value and also misses some other faults.
+    # A field of another type than declared does not make a line corrupt.
+    is_corrupt = ~F.col("_parsed.valid")
+    v = F.when(F.col("_parsed.valid"), F.col("_parsed.line.value"))
     before_json = v["before"]
     before = F.from_json(before_json, image)
     after = F.from_json(v["after"], image) if raw_after else v["after"]
