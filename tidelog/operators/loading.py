@@ -57,20 +57,39 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFram
     return df.withColumns(missing)
 
 
-def constraint_violations(df: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per (row, broken rule): ``not_null:<col>`` or ``max_length:<col>``.
-
-    Lengths count characters, not bytes.  Rows breaking nothing are absent.
-    """
-    checked = [c for c in spec.business if c.name != spec.key[0] and (columns is None or c.name in columns)]
+def _row_rules(spec: TableSpec, columns: Sequence[str] | None = None) -> Column:
+    """The rules on single values that a row breaks, as an array."""
     rules = []
-    for c in checked:
+    for c in spec.business:
+        if c.name == spec.key[0] or (columns is not None and c.name not in columns):
+            continue
         if not c.nullable:
             rules.append(F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")))
         if c.max_length is not None:
             rules.append(F.when(F.length(c.name) > c.max_length, F.lit(f"max_length:{c.name}")))
-    broken = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return df.withColumn("rule", F.explode(broken))
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
+
+
+def with_broken_rules(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that bring their own keys, with ``broken``: all rules of the table that each would break, sorted.
+
+    ``primary_key`` is broken by a null key, one that is stored already, and one that several of the
+    rows have.
+    """
+    key = spec.key[0]
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    taken = stored.select(key).union(repeated).distinct().withColumn("_taken", F.lit(True))
+    unusable = F.col("_taken").isNotNull() | F.col(key).isNull()
+    broken = F.concat(_row_rules(spec), F.when(unusable, F.array(F.lit("primary_key"))).otherwise(F.array().cast("array<string>")))
+    return rows.join(taken, key, "left").select(*rows.columns, F.array_sort(broken).alias("broken"))
+
+
+def constraint_violations(df: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (row, broken rule): ``not_null:<col>`` or ``max_length:<col>``.
+
+    Lengths count characters, not bytes.  Rows breaking nothing are absent.
+    """
+    return df.withColumn("rule", F.explode(_row_rules(spec, columns)))
 
 
 def passes_constraints(spec: TableSpec, columns: Sequence[str] | None = None) -> Column:

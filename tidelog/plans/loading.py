@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.operators import envelope as env
 from tidelog.operators import loading as ld
+from tidelog.plans.common import parsed_log
+from tidelog.session import checkpoint_root
 from tidelog.sinks.tables import append_table, read_back
 from tidelog.sources.tables import read_table
 from tidelog.spec import ORDERS, PRODUCTS, USERS, TableSpec
@@ -156,6 +159,35 @@ def append_rows(df: DataFrame, table_path: str) -> DataFrame:
     return read_back(df.sparkSession, table_path)
 
 
+def deleted_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The last known row of every order whose newest change is a delete."""
+    events = env.events_of(parsed_log(spark, root, (ORDERS,)), ORDERS)
+    position = F.struct("lsn", "change_rank")
+    is_delete = F.col("op") == "d"
+    # Copies of a delete may hold the whole old row or only its key.
+    whole = F.coalesce(F.size(F.json_object_keys("before_json")) > 1, F.lit(False))
+    found = events.groupBy("key_id").agg(
+        F.max_by("op", position).alias("newest"),
+        F.max_by("after", F.when(~is_delete, position)).alias("after"),
+        F.max_by("before", F.when(is_delete, F.struct("lsn", whole))).alias("before"),
+    )
+    image = F.coalesce("after", "before")
+    row = [F.col("key_id").alias("id") if c.name == "id" else d for c, d in zip(ORDERS.columns, env.decode_image(image, ORDERS))]
+    return found.where("newest = 'd'").select(*row)
+
+
+def restore_deleted_orders(spark: SparkSession, root: str, table_path: str) -> DataFrame:
+    """Put deleted orders back into the stored table under their old ids.
+
+    Returns every deleted order with the rules it breaks; only rows that break none are
+    appended.  A second run finds their ids stored and appends nothing.
+    """
+    checkpoint_root(spark)
+    rows = ld.with_broken_rules(deleted_orders(spark, root), spark.read.parquet(table_path), ORDERS).checkpoint()
+    append_table(rows.where(F.size("broken") == 0).drop("broken"), table_path)
+    return rows
+
+
 def read_live_orders(spark: SparkSession, root: str) -> DataFrame:
     """Stored orders that are not soft-deleted."""
     return read_table(spark, root, "shop_orders").where(F.col("deleted_at").isNull())
