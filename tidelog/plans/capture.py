@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidelog.operators import capture as cap
 from tidelog.operators import merge as mg
+from tidelog.operators import ranges
+from tidelog.session import checkpoint_root
 from tidelog.sources.tables import read_table
 from tidelog.sources.topics import sales_topics
 from tidelog.spec import ORDERS
@@ -33,6 +35,23 @@ def capture_changes_orders(spark: SparkSession, root: str) -> DataFrame:
     return cap.capture_changes(old, new, ORDERS)
 
 
+def capture_changed_ranges_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The same events as :func:`capture_changes_orders`, joining only key ranges that changed."""
+    old = read_table(spark, root, "shop_orders")
+    new = read_table(spark, root, "shop_orders_later")
+    return ranges.capture_changed_ranges(old, new, ORDERS)
+
+
+def changed_order_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of order ids in which two reads of the table differ, with the rows of either read."""
+    checkpoint_root(spark)
+    old, new = (
+        ranges.checksum_tree(read_table(spark, root, name), ORDERS).checkpoint()
+        for name in ("shop_orders", "shop_orders_later")
+    )
+    return ranges.changed_ranges(old, new)
+
+
 def changes_as_merge_rows(changes: DataFrame, lsn: int = 1) -> DataFrame:
     """Net change events as replay change rows, all at one position above the base."""
     is_delete = F.col("op") == "d"
@@ -106,3 +125,10 @@ SELECT 'r' AS op, id AS key_id, id AS after_id, user_id AS after_user_id, produc
   'sales' AS source_schema, 'orders' AS source_table, 'true' AS snapshot,
   CAST({SNAPSHOT_LSN} AS BIGINT) AS lsn, CAST({SNAPSHOT_TS_MS} AS BIGINT) AS ts_ms
 FROM shop_orders"""
+
+CHANGED_ORDER_RANGES_SQL = """
+WITH o AS (SELECT id >> 12 AS node, count(*) AS n, list(shop_orders ORDER BY id) AS held FROM shop_orders GROUP BY ALL),
+l AS (SELECT id >> 12 AS node, count(*) AS n, list(shop_orders_later ORDER BY id) AS held
+      FROM shop_orders_later GROUP BY ALL)
+SELECT node * 4096 AS first_key, node * 4096 + 4095 AS last_key, coalesce(o.n, 0) AS old_rows, coalesce(l.n, 0) AS new_rows
+FROM o FULL OUTER JOIN l USING (node) WHERE o.held IS DISTINCT FROM l.held"""
