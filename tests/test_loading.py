@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck, rows
 from tidelog.plans import loading as lj
-from tidelog.spec import USERS
+from tidelog.spec import ORDERS, PRODUCTS, USERS
 
 CASES = [
     (lj.select_unstamped_orders, lj.SELECT_UNSTAMPED_ORDERS_SQL),
@@ -59,3 +59,21 @@ def test_load_increment_users_twice_adds_nothing(spark, sf_small, tmp_path):
     assert spark.read.parquet(table).count() == spark.read.parquet(f"{sf_small}/shop_users.parquet").count() + n_first
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert rejects.where("rule IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("spec", [USERS, PRODUCTS, ORDERS], ids=lambda s: s.name)
+def test_counted_load_equals_plain_load(spark, odd_dir, tmp_path, spec):
+    blocks = lj.unstamped() if spec is ORDERS else None
+    stored = spark.read.parquet(f"{odd_dir}/shop_{spec.name}.parquet")
+    candidates = spark.read.parquet(f"{odd_dir}/{spec.name[:-1]}_candidates.parquet")
+    plain, counted = str(tmp_path / "plain"), str(tmp_path / "counted")
+    for path in (plain, counted):
+        stored.write.parquet(path)
+    inserted = lj.load_increment(spark, candidates, plain, spec, plain + "-rejects", existing_filter=blocks).count()
+    report = lj.load_increment_counted(spark, candidates, counted, spec, counted + "-rejects", existing_filter=blocks)
+    assert_same_rows(rows(spark.read.parquet(counted)), rows(spark.read.parquet(plain)))
+    assert_same_rows(rows(spark.read.parquet(counted + "-rejects")), rows(spark.read.parquet(plain + "-rejects")))
+    assert report["offered"] == candidates.count() and report["inserted"] == inserted > 0
+    assert report["offered"] == report["known"] + report["rejected"] + report["inserted"]
+    nothing = lj.load_increment_counted(spark, candidates.limit(0), counted, spec, counted + "-rejects")
+    assert nothing == {"offered": 0, "known": 0, "rejected": 0, "inserted": 0}

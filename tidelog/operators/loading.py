@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tidelog.spec import AUDIT_COLUMNS, TableSpec
 
+KNOWN = "_known"
+
 
 def new_rows(
     candidates: DataFrame,
@@ -32,10 +34,24 @@ def new_rows(
     ``existing_filter`` restricts which stored rows can block a candidate.
     Only the distinct stored keys take part in the join.
     """
+    stored, same = _stored_keys(existing, keys, existing_filter)
+    return candidates.join(stored, same, "left_anti")
+
+
+def with_known(
+    candidates: DataFrame, existing: DataFrame, keys: Sequence[str], existing_filter: Column | None = None
+) -> DataFrame:
+    """All candidates, with :data:`KNOWN` telling whether a stored row has their ``keys``."""
+    stored, same = _stored_keys(existing, keys, existing_filter)
+    found = candidates.join(stored.withColumn(KNOWN, F.lit(True)), same, "left")
+    return found.select(*candidates.columns, F.coalesce(KNOWN, F.lit(False)).alias(KNOWN))
+
+
+def _stored_keys(existing: DataFrame, keys: Sequence[str], existing_filter: Column | None) -> tuple[DataFrame, Column]:
+    """The distinct keys that can block a candidate, and the condition that matches them."""
     stored = existing if existing_filter is None else existing.where(existing_filter)
     stored = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
-    return candidates.join(stored, cond, "left_anti")
+    return stored, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
 
 
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators import envelope as env
+from tidelog.operators import keymaps
 from tidelog.operators import loading as ld
 from tidelog.plans.common import parsed_log
-from tidelog.session import checkpoint_root
+from tidelog.session import checkpoint_root, new_work_dir
 from tidelog.sinks.tables import append_table, read_back
 from tidelog.sources.tables import read_table
 from tidelog.spec import ORDERS, PRODUCTS, USERS, TableSpec
@@ -59,6 +60,14 @@ def new_users(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def new_users_by_key_map(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows as :func:`new_users`; a bitmap of stored keys tells most of them without a join."""
+    stored = read_table(spark, root, "shop_users")
+    pages = keymaps.pages_for(stored.count())
+    held = keymaps.key_map(stored, USERS.natural_key, pages)
+    return keymaps.new_rows_by_map(read_table(spark, root, "user_candidates"), stored, USERS.natural_key, held, pages)
+
+
 def new_products(spark: SparkSession, root: str) -> DataFrame:
     """Candidate products whose (name, price) is not stored (exact double equality)."""
     return ld.new_rows(
@@ -106,6 +115,48 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return ld.constraint_violations(candidates, USERS).select("batch_no", "name", "email", "password", "rule")
 
 
+def load_increment_counted(
+    spark: SparkSession,
+    candidates: DataFrame,
+    table_path: str,
+    spec: TableSpec,
+    rejects_path: str,
+    now: dt.datetime = DEFAULT_NOW,
+    existing_filter: Column | None = None,
+) -> dict[str, int]:
+    """Load as :func:`load_increment` does, and report what became of the candidates.
+
+    Returns how many were ``offered``, ``known`` (their natural key is stored), ``rejected`` (they
+    break a rule) and ``inserted``.  The counts are taken while the sorted-out candidates are
+    written, so neither they nor the table are read again for them.
+    """
+    stored = spark.read.parquet(table_path)
+    known = ld.with_known(with_input_order(candidates), stored, spec.natural_key, existing_filter)
+    fate = F.when(F.col(ld.KNOWN), "known").when(ld.passes_constraints(spec), "inserted").otherwise("rejected")
+    counts = Observation()
+    judged = known.withColumn("_fate", fate).observe(
+        counts,
+        F.count(F.lit(1)).alias("offered"),
+        *(F.count_if(F.col("_fate") == f).alias(f) for f in ("known", "rejected", "inserted")),
+    )
+    staged = new_work_dir(spark, f"load-{spec.name}")
+    judged.where("_fate != 'known'").drop(ld.KNOWN).write.parquet(staged)
+    fresh = spark.read.parquet(staged)
+    refused = fresh.where("_fate = 'rejected'").drop("_fate", INPUT_ORDER)
+    append_table(ld.constraint_violations(refused, spec), rejects_path)
+    rows = number_rows(fresh.where("_fate = 'inserted'"), stored, spec, now)
+    append_table(rows, table_path)
+    return {name: counts.get[name] for name in ("offered", "known", "rejected", "inserted")}
+
+
+def number_rows(accepted: DataFrame, stored: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:
+    """Accepted candidates as rows of the table, with ids above the stored ones and default timestamps."""
+    business = [c for c in spec.business_names if c != spec.key[0]]
+    order = [F.col(c) for c in ("batch_no", INPUT_ORDER) if c in accepted.columns]
+    numbered = ld.assign_ids(accepted, order, _max_id(stored))
+    return ld.apply_defaults(numbered.select("id", *business), spec, now).select(*spec.column_names)
+
+
 def prepare_increment(
     candidates: DataFrame,
     stored: DataFrame,
@@ -118,15 +169,11 @@ def prepare_increment(
     Candidates must carry :data:`INPUT_ORDER`.  Ids rise with
     ``(batch_no, input order)`` above the highest stored id.
     """
-    business = [c for c in spec.business_names if c != spec.key[0]]
     fresh = ld.new_rows(candidates, stored, spec.natural_key, existing_filter)
     ok = ld.passes_constraints(spec)
     accepted = fresh.where(ok)
     rejected = ld.constraint_violations(fresh.where(~ok), spec)
-    order = [F.col(c) for c in ("batch_no", INPUT_ORDER) if c in candidates.columns]
-    numbered = ld.assign_ids(accepted, order, _max_id(stored))
-    rows = ld.apply_defaults(numbered.select("id", *business), spec, now)
-    return rows.select(*spec.column_names), rejected.drop(INPUT_ORDER)
+    return number_rows(accepted, stored, spec, now), rejected.drop(INPUT_ORDER)
 
 
 def load_increment(
