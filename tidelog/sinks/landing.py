@@ -58,7 +58,7 @@ def landing_frame(records: DataFrame) -> DataFrame:
     )
 
 
-def _open(path: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """File system and path for tasks, which have no JVM at hand."""
     if path.startswith("file:/") and not path.startswith("file://"):
         path = f"file://{path.removeprefix('file:')}"
@@ -80,7 +80,7 @@ class LandingWriter(DataSourceWriter):
         self.root, self.run, self.max_records = root, run, max_records
 
     def write(self, iterator: Iterator[Row]) -> Written:
-        system, root = _open(self.root)
+        system, root = open_store(self.root)
         done, group, lines, name = Written([], 0), None, [], ""
 
         def close() -> None:
@@ -103,7 +103,7 @@ class LandingWriter(DataSourceWriter):
         return done
 
     def commit(self, messages: list[Written | None]) -> None:
-        system, root = _open(self.root)
+        system, root = open_store(self.root)
         done = [m for m in messages if m]
         report = {"files": sum(len(m.files) for m in done), "records": sum(m.records for m in done)}
         system.create_dir(f"{root}/{RUNS}", recursive=True)
@@ -113,7 +113,7 @@ class LandingWriter(DataSourceWriter):
 
     def abort(self, messages: list[Written | None]) -> None:
         """Remove the files of tasks that ended; the mark stays and hides all others."""
-        system, _ = _open(self.root)
+        system, _ = open_store(self.root)
         for message in messages:
             for file in message.files if message else []:
                 system.delete_file(file)
@@ -156,7 +156,7 @@ def write_landing(records: DataFrame, root: str, max_records: int = 20) -> int:
     line = F.to_json(F.struct(*LANDED_SCHEMA.names), {"ignoreNullFields": "false"})
     stem = file_stem(F.col("partition"), F.col("offset"))
     run = uuid.uuid4().hex[:12]
-    system, path = _open(root)
+    system, path = open_store(root)
     system.create_dir(f"{path}/{WRITING}", recursive=True)
     system.open_output_stream(f"{path}/{WRITING}/{run}").close()
     ship_package(spark)
