@@ -8,24 +8,31 @@ window counts only as a whole.
 
 Defined results: a null or empty text has no words and is clean; items without
 words never match; items that share an id count as one; items without an id
-mark words but are not listed.  Rows that repeat give rows that repeat.
+mark words but are not listed.  Rows that repeat give rows that repeat.  Texts of
+any length are scanned whole, and empty tables give empty results.
 """
 
 from __future__ import annotations
 
+import pickle
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.text import Batches, as_bytes, map_batches, slices, word_bounds, words
+from tidelog.session import new_work_dir, ship_package
+from tidelog.sinks.landing import open_store
 
 WINDOW = 10
 #: Words of benchmark text in one automaton (about 100 MB); a larger benchmark gets several.
 PART_WORDS = 200_000
+#: A word, as a pattern for counting.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _FOUND = (
     "doc_id long, n_words long, n_hit long, longest long, item_ids array<string>, "
@@ -129,29 +136,54 @@ class ItemAutomaton:
         return longest
 
 
-def benchmark_automata(items: DataFrame, window: int = WINDOW, part_words: int = PART_WORDS) -> list[Broadcast]:
-    """The items' automata, each of at most ``part_words`` words (or one longer item), as broadcasts."""
-    context = items.sparkSession.sparkContext
-    rows = items.select(F.col("item_id").cast("string"), F.col("text")).where("text IS NOT NULL")
-    parts: list[Broadcast] = []
-    part: list[tuple[str | None, list[bytes]]] = []
-    size = 0
-    for item, text in rows.toLocalIterator():
-        found = words(text.encode())
-        if part and size + len(found) > part_words:
-            parts.append(context.broadcast(ItemAutomaton(part, window)))
-            part, size = [], 0
-        part.append((item, found))
-        size += len(found)
-    return [*parts, context.broadcast(ItemAutomaton(part, window))]
-
-
-def _scan(parts: list[Broadcast], text: bytes) -> tuple[int, np.ndarray, set, int]:
-    found = words(text)
-    hit, items, longest = np.zeros(len(found), bool), set(), 0
+def benchmark_automata(items: DataFrame, window: int = WINDOW, part_words: int = PART_WORDS) -> list[str]:
+    """The items' automata, built by tasks and stored in the shared checkpoint folder; returns their files.
+
+    Items are dealt out by hash, so that an automaton holds ``part_words`` words on average, or one
+    longer item.
+    """
+    spark = items.sparkSession
+    ship_package(spark)
+    rows = items.select(F.col("item_id").cast("string"), F.col("text")).where("text IS NOT NULL").distinct()
+    total = rows.select(F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD))), F.lit(0))).first()[0]
+    part = F.pmod(F.xxhash64("text"), F.lit(-(-total // part_words) or 1)).alias("part")
+
+    def build(table: pa.Table) -> pa.Table:
+        texts = as_bytes(table["text"]).to_pylist()
+        automaton = ItemAutomaton([(i, words(t)) for i, t in zip(table["item_id"].to_pylist(), texts, strict=True)], window)
+        return pa.table({"part": table["part"][:1], "automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    path = new_work_dir(spark, "benchmark-automata")
+    built = rows.select(part, "*").groupBy("part").applyInArrow(build, "part long, automaton binary")
+    built.write.partitionBy("part").parquet(path)
+    return sorted(spark.read.schema("automaton binary").parquet(path).inputFiles())
+
+
+@lru_cache(maxsize=1)
+def _automaton(file: str) -> ItemAutomaton:
+    """A stored automaton; a worker keeps the one that it used last."""
+    store, path = open_store(file)
+    return pickle.loads(pq.ParquetFile(path, filesystem=store).read(["automaton"])["automaton"][0].as_py())
+
+
+def _scan(parts: list[str], texts: list[bytes | None]) -> list[tuple[np.ndarray, set, int]]:
+    """For each text: which words are hit, the items found, and the length of the longest hit.
+
+    All texts pass through one automaton before the next is loaded.
+    """
+    hits = [np.zeros(len(words(text or b"")), bool) for text in texts]
+    items: list[set] = [set() for _ in texts]
+    longest = [0] * len(texts)
     for part in parts:
-        longest = max(longest, part.value.scan(found, hit, items))
-    return len(found), hit, items, longest
+        automaton = _automaton(part)
+        for at, text in enumerate(texts):
+            longest[at] = max(longest[at], automaton.scan(words(text or b""), hits[at], items[at]))
+    return list(zip(hits, items, longest, strict=True))
+
+
+def _portions(batches: Batches, parts: list[str]) -> Batches:
+    """Batches to scan at once: larger ones if automata have to be loaded again for each."""
+    return slices(batches, 500 if len(parts) < 2 else 10_000)
 
 
 def _hit_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
@@ -168,13 +200,13 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
     parts = benchmark_automata(items, window)
 
     def scan(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in _portions(batches, parts):
             out: list[list] = [[], [], [], [], []]
-            for text in as_bytes(batch.column(1)).to_pylist():
-                n, hit, found, longest = _scan(parts, text or b"")
+            texts = as_bytes(batch.column(1)).to_pylist()
+            for text, (hit, found, longest) in zip(texts, _scan(parts, texts), strict=True):
                 spans = [{"start": a, "end": b} for a, b in _hit_spans(text or b"", hit)]
                 for column, value in zip(
-                    out, (n, int(hit.sum()), longest, sorted(i for i in found if i is not None), spans), strict=True
+                    out, (hit.size, int(hit.sum()), longest, sorted(i for i in found if i is not None), spans), strict=True
                 ):
                     column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()),
@@ -199,11 +231,11 @@ def remove_contamination(
     at = documents.columns.index("text")
 
     def clean(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in _portions(batches, parts):
             kept, texts = [], []
-            for text in as_bytes(batch.column(at)).to_pylist():
-                n, hit, _, _ = _scan(parts, text or b"")
-                kept.append(hit.sum() <= max_coverage * n)
+            found = as_bytes(batch.column(at)).to_pylist()
+            for text, (hit, _, _) in zip(found, _scan(parts, found), strict=True):
+                kept.append(hit.sum() <= max_coverage * hit.size)
                 if text and hit.any():
                     cuts = _hit_spans(text, hit)
                     ends = [0, *(b for _, b in cuts)]
