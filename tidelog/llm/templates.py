@@ -43,7 +43,7 @@ NAME_DOCUMENTS = 10
 
 
 def _paths(line: Column) -> Column:
-    """Hashes of the tree paths that a line can take; the exact form comes first.  Only paths with an open name are odd."""
+    """Hashes of the tree paths that a line can take.  Only paths with an open name are odd."""
 
     def general_or_exact(raw: Column, general: Column, tokens: Column) -> Column:
         worded = (general == raw) | (F.regexp_count(general, F.lit(r"\pL+")) * 2 > F.size(tokens))
@@ -52,26 +52,29 @@ def _paths(line: Column) -> Column:
 
     def of(tokens: Column) -> Column:
         n = F.size(tokens)
-        node = F.xxhash64(n, F.slice(tokens, 1, LEADING))
-        width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
-        parts = [
-            F.xxhash64(F.slice(tokens, F.lit(LEADING + 1) + width * i, width)) for i in range(SEGMENTS)
-        ]
-        exact = F.array(F.xxhash64(F.lit(-1), node, tokens))
-        open_ = F.array(
-            *(F.xxhash64(F.lit(i), node, *(p for j, p in enumerate(parts) if j != i)) for i in range(SEGMENTS))
-        )
         name = F.when(n < MIN_LONG_NAME_TOKENS, 1).otherwise(2)
         named = F.transform(
             F.sequence(F.lit(NAME_LEADING), n - name),
             lambda i: F.xxhash64(i, n, F.slice(tokens, 1, i), F.slice(tokens, i + name + 1, n)).bitwiseOR(F.lit(1)),
         )
-        even = F.when(n < MIN_OPEN_TOKENS, exact).otherwise(F.concat(exact, open_))
-        even = F.transform(even, lambda path: path.bitwiseAND(F.lit(-2)))
+        exact = F.array(F.xxhash64(F.lit(-1), n, tokens).bitwiseAND(F.lit(-2)))
+        width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
+        parts = [F.xxhash64(F.slice(tokens, F.lit(LEADING + 1) + width * i, width)) for i in range(SEGMENTS)]
+        node = F.xxhash64(n, F.slice(tokens, 1, LEADING))
         return (
             F.when(n < MIN_TOKENS, F.array().cast("array<bigint>"))
-            .when(n < MIN_OPEN_TOKENS, F.concat(even, named))
-            .otherwise(even)
+            .when(n < MIN_OPEN_TOKENS, F.concat(exact, named))
+            .otherwise(let(F.array(node, *parts), with_open_segments))
+        )
+
+    def with_open_segments(hashes: Column) -> Column:
+        """The exact path and those with one segment open, from the hashes of the leading tokens and the segments."""
+        return F.array(
+            *(
+                F.xxhash64(F.lit(i), *(hashes[j] for j in range(SEGMENTS + 1) if j != i + 1)).bitwiseAND(F.lit(-2))
+                for i in range(SEGMENTS)
+            ),
+            F.xxhash64(F.lit(-1), *(hashes[j] for j in range(SEGMENTS + 1))).bitwiseAND(F.lit(-2)),
         )
 
     def let(value: Column, body: Callable[[Column], Column]) -> Column:
