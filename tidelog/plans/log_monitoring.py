@@ -17,6 +17,7 @@ from tidelog.functions.timestamps import millis_to_ts
 from tidelog.operators.envelope import applicable, readable
 from tidelog.operators.latest import event_order, latest_per_key
 from tidelog.operators.sequence import with_max_before
+from tidelog.operators.sketches import daily_key_sketches, distinct_keys_of_last_days
 from tidelog.plans.common import LOG_SQL_PRELUDE, parsed_log
 from tidelog.spec import ORDERS, SALES_TABLES
 
@@ -88,6 +89,13 @@ def active_orders_approx(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weekly_active_keys(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
+    """Per table and commit day: approx distinct keys changed in the seven days up to it, from daily sketches."""
+    events = parsed_log(spark, root, bronze=bronze).where(readable() & F.col("op").isin("c", "u", "d"))
+    sketches = daily_key_sketches(events.select("table_name", _commit_day().alias("day"), "key_id"))
+    return distinct_keys_of_last_days(sketches, 7)
+
+
 def changes_per_key_quantiles(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per table: keys, the most changes of one key, and approx p50/p90/p99."""
     per_key = (
