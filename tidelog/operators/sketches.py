@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Binary logarithm of a sketch's registers; counts have a relative standard error of about 0.8 %.
@@ -39,3 +39,20 @@ def distinct_keys_of_last_days(sketches: DataFrame, days: int) -> DataFrame:
     return spans.join(present, ["table_name", "day"]).select(
         "table_name", "day", F.hll_sketch_estimate("keys").alias("distinct_keys")
     )
+
+
+def distinct_keys_of_spans(sketches: DataFrame) -> DataFrame:
+    """About how many keys had an event in every span between two days that have events, both included.
+
+    Spans that start on one day are united one day after the other, so each costs one union.
+    """
+    daily = sketches.groupBy("table_name", "day").agg(F.hll_union_agg("keys").alias("keys"))
+    starts = daily.select("table_name", F.col("day").alias("first_day"))
+    spans = starts.join(daily.withColumnRenamed("day", "last_day"), "table_name").where("first_day <= last_day")
+    so_far = Window.partitionBy("table_name", "first_day").orderBy("last_day")
+    return spans.select(
+        "table_name",
+        "first_day",
+        "last_day",
+        F.hll_sketch_estimate(F.hll_union_agg("keys").over(so_far)).alias("distinct_keys"),
+    )

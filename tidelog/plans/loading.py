@@ -68,6 +68,32 @@ def new_users_by_key_map(spark: SparkSession, root: str) -> DataFrame:
     return keymaps.new_rows_by_map(read_table(spark, root, "user_candidates"), stored, USERS.natural_key, held, pages)
 
 
+def _plain_spelling(text: Column) -> Column:
+    """Lower case, each run of white space as one space, none at either end; both as Unicode defines them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
+def respelled_users(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates that a load would insert although a stored user differs only in case or white space.
+
+    One row for each such candidate and stored user.  Passwords must be equal; a candidate
+    with a null name, email or password matches nobody.
+    """
+    stored = read_table(spark, root, "shop_users")
+    offered = read_table(spark, root, "user_candidates").select("batch_no", *USERS.natural_key)
+    unknown = offered.join(stored.select(*USERS.natural_key), list(USERS.natural_key), "left_anti")
+    spelling = {"plain_name": _plain_spelling(F.col("name")), "plain_email": _plain_spelling(F.col("email"))}
+    known = stored.withColumns(spelling).select(
+        "password",
+        *spelling,
+        F.col("id").alias("stored_id"),
+        F.col("name").alias("stored_name"),
+        F.col("email").alias("stored_email"),
+    )
+    matches = unknown.withColumns(spelling).join(known, ["password", *spelling])
+    return matches.select("batch_no", "name", "email", "password", "stored_id", "stored_name", "stored_email")
+
+
 def new_products(spark: SparkSession, root: str) -> DataFrame:
     """Candidate products whose (name, price) is not stored (exact double equality)."""
     return ld.new_rows(
@@ -308,3 +334,17 @@ UNION ALL
 SELECT o.id, 'products', o.product_id FROM shop_orders o
 WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.id = o.product_id)"""
 PREVIEW_ROWS_SQL = "SELECT * FROM shop_orders ORDER BY id LIMIT 20"
+
+# Unicode's white space, as a class of its own since the engine's \\s knows only ASCII's.
+RESPELLED_USERS_SQL = r"""
+WITH s AS (
+  SELECT *, trim(regexp_replace(lower(name), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS n,
+    trim(regexp_replace(lower(email), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS e FROM shop_users
+), c AS (
+  SELECT *, trim(regexp_replace(lower(name), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS n,
+    trim(regexp_replace(lower(email), '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS e FROM user_candidates
+)
+SELECT c.batch_no, c.name, c.email, c.password, s.id AS stored_id, s.name AS stored_name, s.email AS stored_email
+FROM c JOIN s ON c.password = s.password AND c.n = s.n AND c.e = s.e
+WHERE NOT EXISTS (SELECT 1 FROM shop_users k
+  WHERE k.name = c.name AND k.email = c.email AND k.password = c.password)"""

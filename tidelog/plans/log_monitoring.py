@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.timestamps import millis_to_ts
-from tidelog.operators.envelope import applicable, readable
+from tidelog.operators.envelope import applicable, path_columns, readable
 from tidelog.operators.latest import event_order, latest_per_key
 from tidelog.operators.sequence import with_max_before
-from tidelog.operators.sketches import daily_key_sketches, distinct_keys_of_last_days
-from tidelog.plans.common import LOG_SQL_PRELUDE, parsed_log
+from tidelog.operators.sketches import daily_key_sketches, distinct_keys_of_last_days, distinct_keys_of_spans
+from tidelog.plans.common import LOG_SQL_PRELUDE, change_lines, parsed_log
+from tidelog.session import new_work_dir
+from tidelog.sinks.tables import append_table, read_back
+from tidelog.sources.shapes import field_kinds
 from tidelog.spec import ORDERS, SALES_TABLES
 
 PERCENTILE_ACCURACY = 10_000  # rank error about 1/10,000 of the group size
@@ -96,6 +99,21 @@ def weekly_active_keys(spark: SparkSession, root: str, bronze: str | None = None
     return distinct_keys_of_last_days(sketches, 7)
 
 
+def changed_keys_any_span(
+    spark: SparkSession, root: str, bronze: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Per table and span of days: about how many keys changed, from the daily sketches stored in ``out``.
+
+    A later run adds its events' sketches to that folder and leaves the stored ones as they are.
+    """
+    out = out or new_work_dir(spark, "daily-keys")
+    events = parsed_log(spark, root, bronze=bronze).where(
+        applicable() & (F.col("op") != "r") & F.col("source_ts_ms").isNotNull()
+    )
+    append_table(daily_key_sketches(events.select("table_name", _commit_day().alias("day"), "key_id")), out)
+    return distinct_keys_of_spans(read_back(spark, out)).withColumnRenamed("distinct_keys", "changed_keys")
+
+
 def changes_per_key_quantiles(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per table: keys, the most changes of one key, and approx p50/p90/p99."""
     per_key = (
@@ -259,6 +277,18 @@ def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the landed lines of each table hold, with its kind, found without a declared schema."""
+    lines = change_lines(spark, root)
+    scope = path_columns(F.col("file_path"), SALES_TABLES, "cdc")
+    found = []
+    for spec in SALES_TABLES:
+        mine = F.col("file_path").startswith(f"{spec.topic()}/") & scope["in_scope"]
+        kinds = field_kinds(lines.where(mine), "line")
+        found += [(spec.name, path, kind) for path, kind in kinds.items()]
+    return spark.createDataFrame(found, "table_name string, path string, kind string")
+
+
 def transaction_sizes(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Per source transaction: distinct events, tables touched, first and last commit."""
     events = (
