@@ -8,12 +8,18 @@ change the result, and neither does the session time zone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.operators.envelope import events_of
 from tidelog.operators.merge import batch_winners, change_rows, live_rows
 from tidelog.plans.common import parsed_log
-from tidelog.spec import ORDERS, PRODUCTS, USERS, TableSpec
+from tidelog.session import new_work_dir
+from tidelog.sinks.exports import READING, export_table, read_export
+from tidelog.sinks.tables import read_back, replace_table
+from tidelog.spec import ORDERS, PRODUCTS, SALES_TABLES, USERS, TableSpec
 
 
 def current_state(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -37,6 +43,24 @@ def products_current_state(spark: SparkSession, root: str, bronze: str | None =
     return current_state(parsed_log(spark, root, (PRODUCTS,), bronze=bronze), PRODUCTS)
 
 
+def state_in_file_formats(
+    spark: SparkSession, root: str, out: str | None = None, formats: tuple[str, ...] = tuple(READING)
+) -> DataFrame:
+    """The current tables stored under ``<out>/<format>/<table>`` and read back, one row per format, table and key."""
+    out = out or new_work_dir(spark, "exports")
+    found = []
+    for spec in SALES_TABLES:
+        # Built once, then stored in each format.
+        now = read_back(spark, replace_table(current_state(parsed_log(spark, root, (spec,)), spec), f"{out}/current/{spec.name}"))
+        for fmt in formats:
+            path = export_table(now, f"{out}/{fmt}/{spec.name}", fmt)
+            stored = read_export(spark, path, fmt, spec.table_schema())
+            found.append(stored.select(F.lit(fmt).alias("format"), F.lit(spec.name).alias("table_name"), "*"))
+    columns = ("format", "table_name", "id", "user_id", "product_id", "quantity", "name", "email", "password", "price")
+    tables = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return tables.select(*columns, "created_at", "updated_at", "deleted_at")
+
+
 def _events_sql(table: str, columns: str) -> str:
     return f"""
 WITH l AS (

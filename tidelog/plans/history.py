@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.timestamps import millis_to_ts
@@ -12,9 +12,12 @@ from tidelog.operators import envelope as env
 from tidelog.operators.sequence import with_neighbour
 from tidelog.plans.common import LOG_SQL_PRELUDE, parsed_log
 from tidelog.plans.current_state import current_state
-from tidelog.spec import ORDERS, PRODUCTS
+from tidelog.spec import ORDERS, PRODUCTS, SALES_TABLES
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, 0, 0, 0)
+BAD_SINCE, BAD_UNTIL = dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 11)
+#: Columns of all tables beside the key, in the order in which rows to undo show them.
+UNDO_COLUMNS = ("user_id", "product_id", "quantity", "name", "email", "password", "price", "created_at", "updated_at", "deleted_at")
 
 
 def _distinct_events(events: DataFrame) -> DataFrame:
@@ -58,6 +61,49 @@ def state_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
     return current_state(before, ORDERS)
 
 
+def undo_bad_window(
+    spark: SparkSession, root: str, since: dt.datetime = BAD_SINCE, until: dt.datetime = BAD_UNTIL
+) -> DataFrame:
+    """The rows to insert, update or delete so that every table is again as it was at ``since``.
+
+    Undoes what was committed from ``since`` to ``until`` (UTC wall clock, the end excluded).
+    ``changed_since`` warns of rows that later changes have altered again.  A key's rows at both
+    moments and at the end of the log come from one aggregation, which each task starts
+    on its own events, so a hot key costs little.
+    """
+    parsed = parsed_log(spark, root)
+    decoded = {}
+    for spec in SALES_TABLES:
+        for column, value in zip(spec.columns, env.decode_image(F.col("after"), spec), strict=True):
+            own = F.when(F.col("table_name") == spec.name, value)
+            decoded[column.name] = F.coalesce(decoded[column.name], own) if column.name in decoded else own
+    events = parsed.where(env.applicable() & F.col("source_ts_ms").isNotNull()).select(
+        "table_name",
+        F.col("key_id").alias("id"),
+        millis_to_ts(F.col("source_ts_ms")).alias("committed"),
+        F.struct("lsn", "change_rank").alias("position"),
+        F.struct((F.col("op") == "d").alias("gone"), F.struct(*[decoded[c].alias(c) for c in UNDO_COLUMNS]).alias("row")).alias("event"),
+    )
+
+    def row_before(moment: dt.datetime | None) -> Column:
+        counts = F.lit(True) if moment is None else F.col("committed") < F.lit(moment).cast("timestamp_ntz")
+        # Copies of one event may differ in their row.
+        newest = F.max(F.when(counts, F.struct("position", "event")))["event"]
+        return F.when(~newest["gone"], newest["row"])
+
+    rows = events.groupBy("table_name", "id").agg(
+        row_before(since).alias("good"), row_before(until).alias("bad"), row_before(None).alias("now")
+    )
+    action = F.when(F.col("bad").isNull(), "insert").when(F.col("good").isNull(), "delete").otherwise("update")
+    return rows.where(~F.col("good").eqNullSafe(F.col("bad"))).select(
+        "table_name",
+        "id",
+        action.alias("action"),
+        (~F.col("bad").eqNullSafe(F.col("now"))).alias("changed_since"),
+        *[F.col(f"good.{c}").alias(c) for c in UNDO_COLUMNS],
+    )
+
+
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Each change of a product's price, in log order, with old and new price."""
     events = (
