@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators.envelope import events_of
+from tidelog.operators.versions import daily_versions, join_versions
 from tidelog.plans.common import parsed_log
 from tidelog.plans.current_state import (
     ORDERS_CURRENT_STATE_SQL,
@@ -48,6 +50,33 @@ def orders_enriched_current(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def enriched_orders_delta(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the enriched orders that its changes touched, also through their user or product.
+
+    Applied day after day to an empty table, the rows give the enriched orders as they stand now.
+    """
+    parsed = parsed_log(spark, root).where(F.col("source_ts_ms").isNotNull())
+    orders = daily_versions(events_of(parsed, ORDERS), ["user_id", "product_id", "quantity"])
+    orders = orders.select("*", "row.user_id", "row.product_id")
+    users = daily_versions(events_of(parsed, USERS), ["name"])
+    products = daily_versions(events_of(parsed, PRODUCTS), ["name", "price"])
+    views = join_versions(join_versions(orders, users, "user_id", "user"), products, "product_id", "product")
+    view = F.struct(
+        "user_id",
+        F.col("user.name").alias("user_name"),
+        "product_id",
+        F.col("product.name").alias("product_name"),
+        F.col("product.price").alias("price"),
+        F.col("row.quantity").alias("quantity"),
+        (F.col("row.quantity") * F.col("product.price")).alias("amount"),
+    )
+    shown = views.select("key_id", "first_day", F.when(F.col("row").isNotNull(), view).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("key_id").orderBy("first_day"))
+    touched = shown.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
+    action = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    return touched.select(F.col("first_day").alias("day"), F.col("key_id").alias("order_id"), action.alias("action"), "now.*")
+
+
 def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Per referenced product: current orders, units and revenue at the current price."""
     orders, _, products = _current(spark, root)
