@@ -45,3 +45,17 @@ def test_catch_up_merge_keeps_no_entry_for_each_file(spark, landing, tmp_path):
     st.stream_merge_catch_up(spark, landing, state, str(checkpoint))
     assert read_current(spark, state, ORDERS).count() == FILES
     assert 1 <= entries(checkpoint) <= 3
+
+
+def test_stopped_merge_keeps_no_entry_for_each_file(spark, landing, tmp_path):
+    state, checkpoint = str(tmp_path / "state"), tmp_path / "checkpoint"
+    share = 3 * spark.sparkContext.defaultParallelism
+
+    def stop(batch_id):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        st.stream_merge_catch_up(spark, landing, state, str(checkpoint), ORDERS, share, on_merged=stop)
+    st.stream_merge_catch_up(spark, landing, state, str(checkpoint), ORDERS, share)
+    assert read_current(spark, state, ORDERS).count() == FILES
+    assert entries(checkpoint) <= FILES // 3 + 1
