@@ -59,3 +59,9 @@ def test_stopped_merge_keeps_no_entry_for_each_file(spark, landing, tmp_path):
     st.stream_merge_catch_up(spark, landing, state, str(checkpoint), ORDERS, share)
     assert read_current(spark, state, ORDERS).count() == FILES
     assert entries(checkpoint) <= FILES // 3 + 1
+
+
+def test_sales_totals_keep_no_entry_for_each_file(spark, landing, tmp_path):
+    stream_sales_totals(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert [(r.product_id, r.orders, r.units) for r in read_totals(spark, str(tmp_path / "out")).collect()] == [(1, 30, 60)]
+    assert 1 <= entries(tmp_path / "checkpoint") <= 3

@@ -21,7 +21,7 @@ from tidelog.plans.current_state import ORDERS_CURRENT_STATE_SQL, PRODUCTS_CURRE
 from tidelog.sinks.state import apply_replay_batch, read_state, state_schema
 from tidelog.sinks.versions import has_batch, latest_folders, read_latest, write_version
 from tidelog.spec import ORDERS, PRODUCTS, TableSpec
-from tidelog.streaming.changelog import batch_name, stream_changelog
+from tidelog.streaming.changelog import batch_name, lists_of, stream_changelog
 
 TOTALS = "product_id long, orders long, units long, price double, revenue double"
 
@@ -63,7 +63,7 @@ def stream_sales_totals(
 ) -> None:
     """Correct the totals in ``<out>/totals`` by newly landed order and product changes, then stop."""
     specs = (ORDERS, PRODUCTS)
-    lines = stream_changelog(spark, landing_root, specs, max_files_per_trigger)
+    lines = stream_changelog(spark, landing_root, specs, max_files_per_trigger, listed=lists_of(checkpoint))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
