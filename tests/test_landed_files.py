@@ -65,3 +65,8 @@ def test_sales_totals_keep_no_entry_for_each_file(spark, landing, tmp_path):
     stream_sales_totals(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert [(r.product_id, r.orders, r.units) for r in read_totals(spark, str(tmp_path / "out")).collect()] == [(1, 30, 60)]
     assert 1 <= entries(tmp_path / "checkpoint") <= 3
+
+
+def test_preview_keeps_no_entry_for_each_file(spark, landing, tmp_path):
+    st.preview_stream(st.stream_changelog(spark, landing, (ORDERS, PRODUCTS)), str(tmp_path / "checkpoint"))
+    assert 1 <= entries(tmp_path / "checkpoint") <= 3
