@@ -70,3 +70,19 @@ def test_sales_totals_keep_no_entry_for_each_file(spark, landing, tmp_path):
 def test_preview_keeps_no_entry_for_each_file(spark, landing, tmp_path):
     st.preview_stream(st.stream_changelog(spark, landing, (ORDERS, PRODUCTS)), str(tmp_path / "checkpoint"))
     assert 1 <= entries(tmp_path / "checkpoint") <= 3
+
+
+def test_inferring_fields_plans_no_file_on_the_driver(spark, landing):
+    assert dict(inferred_field_kinds(spark, landing, ORDERS).collect())["value.after.quantity"] == "integer"
+    assert scan_inferred(spark, landing, ORDERS).inputFiles() == []
+
+
+def test_lines_end_as_in_any_text_file(spark, tmp_path):
+    folder = tmp_path / ORDERS.topic() / "2026-03-02" / "00"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_bytes(b"one\r\ntwo\n\nth\xc3\xa9\rfour")
+    (folder / "_hidden.json").write_bytes(b"five\n")
+    (folder / "b.json").write_bytes(b"")
+    lines = scan_landing(spark, str(tmp_path), (ORDERS,)).collect()
+    assert sorted(r.line for r in lines) == ["", "four", "one", "thé", "two"]
+    assert {r.file_path for r in lines} == {f"{ORDERS.topic()}/2026-03-02/00/a.json"}

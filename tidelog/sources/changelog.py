@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidelog.operators.envelope import parse_change_lines
-from tidelog.sources.lines import landing_glob, scan_landing
+from tidelog.sources.lines import scan_landing
 from tidelog.spec import TableSpec
 
 KINDS = {
@@ -35,7 +35,7 @@ def scan_changelog(spark: SparkSession, landing_root: str, spec: TableSpec, pref
 
 def scan_inferred(spark: SparkSession, landing_root: str, spec: TableSpec, prefix: str = "cdc") -> DataFrame:
     """One table's landed files read as JSON with an inferred schema."""
-    return spark.read.json(landing_glob(landing_root, spec, prefix))
+    return spark.read.json(scan_landing(spark, landing_root, (spec,), prefix).select("line").rdd.map(lambda r: r.line))
 
 
 def leaf_kinds(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
