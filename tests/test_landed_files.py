@@ -72,6 +72,13 @@ def test_preview_keeps_no_entry_for_each_file(spark, landing, tmp_path):
     assert 1 <= entries(tmp_path / "checkpoint") <= 3
 
 
+def test_bronze_stream_keeps_no_entry_for_each_file(spark, landing, tmp_path):
+    for _ in range(2):
+        st.stream_bronze_append(spark, landing, str(tmp_path / "wh"), str(tmp_path / "checkpoints"), (ORDERS,))
+    assert spark.read.parquet(bronze_path(str(tmp_path / "wh"), ORDERS)).count() == FILES
+    assert 1 <= entries(tmp_path / "checkpoints" / "orders") <= 3
+
+
 def test_inferring_fields_plans_no_file_on_the_driver(spark, landing):
     assert dict(inferred_field_kinds(spark, landing, ORDERS).collect())["value.after.quantity"] == "integer"
     assert scan_inferred(spark, landing, ORDERS).inputFiles() == []
