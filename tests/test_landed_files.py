@@ -79,6 +79,12 @@ def test_bronze_stream_keeps_no_entry_for_each_file(spark, landing, tmp_path):
     assert 1 <= entries(tmp_path / "checkpoints" / "orders") <= 3
 
 
+def test_change_counts_keep_no_entry_for_each_file(spark, landing, tmp_path):
+    st.stream_change_counts(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), (ORDERS,))
+    assert [r.events for r in read_latest(spark, str(tmp_path / "out")).collect()] == [FILES]
+    assert 1 <= entries(tmp_path / "checkpoint") <= 3
+
+
 def test_inferring_fields_plans_no_file_on_the_driver(spark, landing):
     assert dict(inferred_field_kinds(spark, landing, ORDERS).collect())["value.after.quantity"] == "integer"
     assert scan_inferred(spark, landing, ORDERS).inputFiles() == []
