@@ -85,6 +85,12 @@ def test_change_counts_keep_no_entry_for_each_file(spark, landing, tmp_path):
     assert 1 <= entries(tmp_path / "checkpoint") <= 3
 
 
+def test_merge_of_news_keeps_no_entry_for_each_file(spark, landing, tmp_path):
+    stream_merge_newest(spark, landing, str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert read_current(spark, str(tmp_path / "state"), ORDERS).count() == FILES
+    assert 1 <= entries(tmp_path / "checkpoint") <= 3
+
+
 def test_inferring_fields_plans_no_file_on_the_driver(spark, landing):
     assert dict(inferred_field_kinds(spark, landing, ORDERS).collect())["value.after.quantity"] == "integer"
     assert scan_inferred(spark, landing, ORDERS).inputFiles() == []

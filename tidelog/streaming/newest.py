@@ -19,7 +19,7 @@ from tidelog.operators.envelope import events_of, parse_change_lines
 from tidelog.operators.merge import RANK, SEQ, change_rows
 from tidelog.sinks.state import apply_replay_batch
 from tidelog.spec import ORDERS, TableSpec
-from tidelog.streaming.changelog import batch_name, stream_changelog
+from tidelog.streaming.changelog import batch_name, lists_of, stream_changelog
 
 
 def newest_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_merge_newest(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Merge the news of a table's newly landed files into its current-state table, then stop."""
-    lines = stream_changelog(spark, landing_root, (spec,), max_files_per_trigger)
+    lines = stream_changelog(spark, landing_root, (spec,), max_files_per_trigger, listed=lists_of(checkpoint))
     changes = change_rows(events_of(parse_change_lines(lines, (spec,)), spec), spec)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
