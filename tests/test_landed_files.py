@@ -105,3 +105,18 @@ def test_lines_end_as_in_any_text_file(spark, tmp_path):
     lines = scan_landing(spark, str(tmp_path), (ORDERS,)).collect()
     assert sorted(r.line for r in lines) == ["", "four", "one", "thé", "two"]
     assert {r.file_path for r in lines} == {f"{ORDERS.topic()}/2026-03-02/00/a.json"}
+
+
+def test_landed_topics_are_read_without_planning_files_on_the_driver(spark, tmp_path):
+    records = spark.range(FILES).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.when(F.col("id") > 0, F.concat(F.lit("v"), "id")).cast("binary").alias("value"),
+        F.lit(ORDERS.topic()).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.lit("2026-03-02 05:00:00").cast("timestamp").alias("timestamp"),
+    )
+    assert write_landing(records, str(tmp_path), 1) == FILES
+    landed = read_landed(spark, str(tmp_path))
+    assert {r.offset: r.value for r in landed.collect()} == {0: None} | {i: f"v{i}" for i in range(1, FILES)}
+    assert landed.inputFiles() == []

@@ -27,6 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from tidelog.functions.landing import file_stem, landing_date, landing_hour, utc_wall_clock
 from tidelog.session import ship_package
+from tidelog.sources.files import files_in, hour_folders, open_store, read_lines, spread
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -58,18 +59,12 @@ def landing_frame(records: DataFrame) -> DataFrame:
     )
 
 
-def open_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """File system and path for tasks, which have no JVM at hand."""
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = f"file://{path.removeprefix('file:')}"
-    return arrow_fs.FileSystem.from_uri(path)
-
-
 @dataclass
 class Written(WriterCommitMessage):
     """What one task wrote."""
 
-    files: list[str]
+    folders: set[str]
+    files: int
     records: int
 
 
@@ -81,7 +76,7 @@ class LandingWriter(DataSourceWriter):
 
     def write(self, iterator: Iterator[Row]) -> Written:
         system, root = open_store(self.root)
-        done, group, lines, name = Written([], 0), None, [], ""
+        done, group, lines, name = Written(set(), 0, 0), None, [], ""
 
         def close() -> None:
             if lines:
@@ -89,7 +84,8 @@ class LandingWriter(DataSourceWriter):
                 system.create_dir(folder, recursive=True)
                 with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
                     out.write("".join(f"{line}\n" for line in lines).encode())
-                done.files.append(f"{folder}/{name}")
+                done.folders.add(folder)
+                done.files += 1
                 done.records += len(lines)
                 lines.clear()
 
@@ -105,18 +101,19 @@ class LandingWriter(DataSourceWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, root = open_store(self.root)
         done = [m for m in messages if m]
-        report = {"files": sum(len(m.files) for m in done), "records": sum(m.records for m in done)}
+        report = {"files": sum(m.files for m in done), "records": sum(m.records for m in done)}
         system.create_dir(f"{root}/{RUNS}", recursive=True)
         with system.open_output_stream(f"{root}/{RUNS}/{self.run}.json", compression=None) as out:
             out.write(json.dumps(report).encode())
         system.delete_file(f"{root}/{WRITING}/{self.run}")
 
     def abort(self, messages: list[Written | None]) -> None:
-        """Remove the files of tasks that ended; the mark stays and hides all others."""
+        """Remove this run's files from the folders of tasks that ended; the mark stays and hides all others."""
         system, _ = open_store(self.root)
-        for message in messages:
-            for file in message.files if message else []:
-                system.delete_file(file)
+        for folder in set().union(*(m.folders for m in messages if m)):
+            for file in system.get_file_info(arrow_fs.FileSelector(folder)):
+                if file.base_name.endswith(f".{self.run}.json"):
+                    system.delete_file(file.path)
 
 
 class LandingFiles(DataSource):
@@ -133,13 +130,6 @@ class LandingFiles(DataSource):
         return LandingWriter(self.options["path"], self.options["run"], int(self.options["max_records"]))
 
 
-def _landed_folders(spark: SparkSession, root: str) -> set[tuple[str, ...]]:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/[!_]*/*/*")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return {tuple(status.getPath().toString().split("/")[-3:]) for status in found or []}
-
-
 def write_landing(records: DataFrame, root: str, max_records: int = 20) -> int:
     """Land the records that ``root`` does not hold yet; returns the number of files written.
 
@@ -147,7 +137,7 @@ def write_landing(records: DataFrame, root: str, max_records: int = 20) -> int:
     """
     spark, root = records.sparkSession, root.rstrip("/")
     rows = landing_frame(records)
-    if stored := _landed_folders(spark, root):
+    if stored := hour_folders(spark, root):
         # One row for each topic and hour.
         shared = stored & {tuple(r) for r in rows.select(*_FOLDER).distinct().collect()}
         if shared:
@@ -182,21 +172,28 @@ def _unfinished(spark: SparkSession, root: str) -> list[str]:
     return [status.getPath().getName() for status in found or []]
 
 
+def _full_path(spark: SparkSession, root: str) -> str:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def read_landed(spark: SparkSession, root: str, folders: set[tuple[str, ...]] | None = None) -> DataFrame:
     """Published records with topic, date and hour from their folders; all of them, or those of some folders."""
     root = root.rstrip("/")
-    paths = [f"{root}/[!_]*/*/*/*.json"] if folders is None else [f"{root}/{'/'.join(f)}" for f in sorted(folders)]
-    raw = spark.read.schema(LANDED_SCHEMA).json(paths)
-    run = F.element_at(F.split(F.col("_metadata.file_name"), r"\."), -2)
+    files = files_in(spark, root, hour_folders(spark, root) if folders is None else folders)
+    run = F.element_at(F.split("file_path", r"\."), -2)
     if hidden := _unfinished(spark, root):
-        raw = raw.where(~run.isin(hidden))
-    parts = F.split(F.col("_metadata.file_path"), "/")
+        files = files.where(~run.isin(hidden))
+    # Parsed once, whichever fields are asked for.
+    record = F.from_json("line", LANDED_SCHEMA)
+    raw = read_lines(spread(files), root).select("file_path", F.explode(F.array(record)).alias("record"))
+    parts = F.split("file_path", "/")
     return raw.select(
-        F.element_at(parts, -4).alias("topic"),
-        F.element_at(parts, -3).alias("date"),
-        F.element_at(parts, -2).alias("hour"),
-        "partition",
-        "offset",
-        "value",
-        F.col("_metadata.file_path").alias("landed_file"),
+        parts[0].alias("topic"),
+        parts[1].alias("date"),
+        parts[2].alias("hour"),
+        "record.partition",
+        "record.offset",
+        "record.value",
+        F.concat(F.lit(f"{_full_path(spark, root)}/"), "file_path").alias("landed_file"),
     )
