@@ -5,7 +5,7 @@ have formats that can be checked; spans that pass are always reported.  Beside
 them, generators of high recall propose overlapping spans: anything like a number
 of seven digits and more, and anything like an address, written-out ones such as
 ``ann (at) mail (dot) org`` too.  Boosted trees score the proposals by format and
-context.  They are fitted on the corpus itself, without seeing the checks: a proposal
+context.  They are fitted on the whole corpus, without seeing the checks: a proposal
 that overlaps a checked span is a positive example, one known to be harmless (a date,
 a version, an order number, digits of a longer code) a negative one.  All others,
 such as national telephone numbers, are what the trees are to judge, and teach them
@@ -35,10 +35,10 @@ from tidelog.llm.text import Batches, map_batches, slices
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "likely")
 BASE_KINDS = KINDS[:4]
-#: Documents whose proposals the trees are fitted on, at most; chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 20_000
 #: Share of right ones among the examples above the threshold.
 PRECISION = 0.98
+#: Steps of the score at which that share is measured.
+SCORE_STEPS = 10_000
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -150,13 +150,10 @@ def _features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def fit_proposal_trees(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[BoostedTrees, float]:
-    """The trees and their threshold; above one, nothing is likely."""
-    sample = (
-        documents.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
-    )
+def _examples(documents: DataFrame) -> DataFrame:
+    """Checked and harmless proposals of every document; ``count`` tells how many are alike."""
 
-    def examples(batches: Batches) -> Batches:
+    def run(batches: Batches) -> Batches:
         for batch in slices(batches):
             found = [[], [], []]
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -165,32 +162,55 @@ def fit_proposal_trees(documents: DataFrame, training_documents: int = TRAINING_
                     checked = _touches(exact, start, end)
                     if not checked and not harmless(text, start, end):
                         continue
-                    found[0].append(zlib.crc32(f"{doc_id}:{start}".encode()))
+                    found[0].append(zlib.crc32(f"{doc_id}:{start}".encode()) % 3 == 0)
                     found[1].append(checked)
                     found[2].append(_features(text, start, end))
-            kinds = (pa.int64(), pa.bool_(), pa.list_(pa.float64()))
+            kinds = (pa.bool_(), pa.bool_(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(found, kinds, strict=True)], ["part", "label", "features"]
+                [pa.array(c, k) for c, k in zip(found, kinds, strict=True)], ["kept_out", "label", "features"]
             )
 
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-    table = map_batches(texts, examples, "part long, label boolean, features array<double>").orderBy("part").toArrow()
-    labels = np.array(table.column("label").to_pylist(), float)
-    rows = np.array(table.column("features").to_pylist(), float)
-    kept_out = np.array(table.column("part").to_pylist(), np.int64) % 3 == 0
-    if not 20 <= labels[~kept_out].sum() <= (~kept_out).sum() - 20 or not labels[kept_out].any():
-        return BoostedTrees(), 2.0
-    model = BoostedTrees.fit(rows[~kept_out], labels[~kept_out])
-    scores = model.probabilities(rows[kept_out])
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[kept_out][order]) / np.arange(1, len(order) + 1)
-    enough = np.flatnonzero(right >= PRECISION)
-    return model, float(scores[order[enough[-1]]]) if len(enough) else 2.0
-
-
-def find_personal_data(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    found = map_batches(documents.select("doc_id", "text"), run, "kept_out boolean, label boolean, features array<double>")
+    return found.groupBy("kept_out", "label", "features").count()
+
+
+def _threshold(model: BoostedTrees, examples: DataFrame) -> float:
+    """The lowest score above which enough examples are right, even with one more wrong one; above one if there is none."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.probabilities(np.array(batch.column(0).to_pylist(), float))
+                yield pa.RecordBatch.from_arrays([pa.array(scores), *batch.columns[1:]], ["score", "label", "count"])
+
+    scored = map_batches(examples.select("features", "label", "count"), run, "score double, label boolean, count long")
+    # One row for each step of the score, however many examples there are.
+    steps = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+        F.min("score"), F.sum("count"), F.sum(F.col("label").cast("long") * F.col("count"))
+    )
+    _, lowest, total, right = np.array(steps.orderBy(F.desc("step")).collect(), float).T
+    all_right, so_far = np.cumsum(right), np.cumsum(total)
+    # Examples that score alike have no order: the first of them may be a wrong one.
+    one_more = (all_right - right) / (so_far - total + 1)
+    enough = np.flatnonzero(np.maximum(all_right / so_far, one_more) >= PRECISION)
+    return float(lowest[enough[-1]]) if len(enough) else 2.0
+
+
+def fit_proposal_trees(documents: DataFrame) -> tuple[BoostedTrees, float]:
+    """The trees, fitted on all documents, and their threshold; above one, nothing is likely."""
+    examples = _examples(documents).persist()
+    sizes = {(r.kept_out, r.label): r.n for r in examples.groupBy("kept_out", "label").agg(F.sum("count").alias("n")).collect()}
+    model, threshold = BoostedTrees(), 2.0
+    if min(sizes.get((False, True), 0), sizes.get((False, False), 0)) >= 20 and (True, True) in sizes:
+        model = BoostedTrees.fit(examples.where("NOT kept_out"))
+        threshold = _threshold(model, examples.where("kept_out"))
+    examples.unpersist()
+    return model, threshold
+
+
+def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the ``spans`` of personal data in every document."""
-    model, threshold = fit_proposal_trees(documents, training_documents)
+    model, threshold = fit_proposal_trees(documents)
 
     def scanner() -> Callable[[str], list[Span]]:
         def scan(text: str) -> list[Span]:
