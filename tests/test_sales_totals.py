@@ -69,3 +69,29 @@ def test_totals_are_right_after_every_run_and_after_a_stop(spark, tmp_path, monk
         totals.stream_sales_totals(spark, str(landing), out, checkpoint)
         found = {r.product_id: tuple(r)[1:] for r in totals.read_totals(spark, out).collect()}
         assert found == expected(log[: part * 64 + 64])
+
+
+def test_landed_files_are_read_once_for_all_steps_of_a_batch(spark, tmp_path, monkeypatch):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    bought = event("orders", 1, 1, "c", user_id=1, product_id=7, quantity=2)
+    no_key = event("orders", None, 2, "c", user_id=1, product_id=7, quantity=5)
+    priced = event("products", 7, 3, "c", name="thing", price=1.5)
+    for spec, events in ((ORDERS, [bought, bought, no_key]), (PRODUCTS, [priced])):
+        folder = landing / spec.topic("cdc") / "2026-03-02" / "00"
+        folder.mkdir(parents=True)
+        # An empty and a damaged line, made up for the test like the events.
+        (folder / "0.json").write_text("\n".join(["", "{", *(e[4] for e in events)]) + "\n")
+
+    stored = []
+    look_up = totals.stored_rows_of
+
+    def stored_rows_of(session, *args):
+        # Steps that start before all parsed lines are stored would read the files again.
+        stored.extend((r.numCachedPartitions(), r.numPartitions()) for r in session.sparkContext._jsc.sc().getRDDStorageInfo())
+        return look_up(session, *args)
+
+    spark.catalog.clearCache()
+    monkeypatch.setattr(totals, "stored_rows_of", stored_rows_of)
+    totals.stream_sales_totals(spark, str(landing), out, str(tmp_path / "checkpoint"))
+    assert stored and all(cached == parts for cached, parts in stored)
+    assert [tuple(r) for r in totals.read_totals(spark, out).collect()] == [(7, 1, 2, 1.5, 3.0)]

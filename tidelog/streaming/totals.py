@@ -24,6 +24,8 @@ from tidelog.spec import ORDERS, PRODUCTS, TableSpec
 from tidelog.streaming.changelog import batch_name, lists_of, stream_changelog
 
 TOTALS = "product_id long, orders long, units long, price double, revenue double"
+#: What merging needs of a parsed line.
+EVENT = ("file_path", "table_name", "in_scope", "is_corrupt", "is_null_record", "op", "key_id", "lsn", "change_rank", "after")
 
 
 def stored_rows_of(spark: SparkSession, root: str, keys: DataFrame, spec: TableSpec) -> DataFrame:
@@ -68,7 +70,9 @@ def stream_sales_totals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         name = batch_name(session, checkpoint, batch_id)
-        parsed = parse_change_lines(batch, specs).persist()
+        parsed = parse_change_lines(batch, specs).select(*EVENT).persist()
+        # Filled by a job of its own: the steps below start side by side, and each would read and parse the landed files.
+        parsed.count()
         orders, products = (change_rows(events_of(parsed, s), s) for s in specs)
         if not has_batch(session, f"{out}/totals", name):
             before = stored_rows_of(session, f"{out}/orders", orders.select("id").distinct(), ORDERS)
