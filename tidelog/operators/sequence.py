@@ -44,10 +44,6 @@ def _asc(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def _desc(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).desc_nulls_last() for c in order]
-
-
 def with_neighbour(
     df: DataFrame,
     keys: Sequence[str],
@@ -72,22 +68,14 @@ def with_neighbour(
         {f"{direction}_{c}": shift(F.col(c)).over(within) for c in cols}
         | {"_local_hit": shift(F.lit(True)).over(within).isNotNull()}
     )
-    # Edge rows of each slice: the first (for next) or last (for prev) row.
-    edge_order = _asc(order) if direction == "next" else _desc(order)
-    edge = Window.partitionBy(*keys, PID).orderBy(*edge_order)
-    edges = (
-        sliced.withColumn("_e", F.row_number().over(edge))
-        .where(F.col("_e") == 1)
-        .select(*keys, PID, *[F.col(c).alias(f"_edge_{c}") for c in cols])
-    )
-    by_slice = Window.partitionBy(*keys).orderBy(PID)
-    carry = edges.select(
-        *keys,
-        PID,
-        *[shift(F.col(f"_edge_{c}")).over(by_slice).alias(f"_carry_{c}") for c in cols],
-        shift(F.lit(True)).over(by_slice).isNotNull().alias("_carry_hit"),
-    )
-    joined = local.join(carry, [*keys, PID], "left")
+    # Slices follow each other in key and order, so a row without a neighbour in its own slice can
+    # only have the nearest row of the slice beside it: one row for each slice.
+    place = F.struct(*keys, *order)
+    nearest = F.min_by if direction == "next" else F.max_by
+    edges = sliced.groupBy(PID).agg(nearest(F.struct(*keys, *[F.col(c).alias(f"_carry_{c}") for c in cols]), place).alias("_edge"))
+    beside = edges.select(PID, shift("_edge").over(Window.orderBy(PID)).alias("_edge")).where(F.col("_edge").isNotNull())
+    carry = beside.select(PID, "_edge.*", F.lit(True).alias("_carry_hit"))
+    joined = local.join(F.broadcast(carry), [*keys, PID], "left")
     return joined.select(
         *df.columns,
         *[

@@ -72,6 +72,7 @@ def lost_changes(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("table_name", "key_id", "lsn", "op", "change_rank")
         .agg(F.max(F.struct(full.alias("full"), "before")).alias("image"), F.max("after").alias("after"))
         .select("*", "image.full", "image.before")
+        .drop("image")
     )
     linked = with_neighbour(
         events, ["table_name", "key_id"], ["lsn", "change_rank", "op"], ["lsn", "op", "after"], "prev"
