@@ -98,3 +98,37 @@ def test_large_components_take_part_and_never_overflow(spark):
         scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in whole.items() if i != query)[:4]
         expected += [(query, rank, i, -s if -s < 2**63 else None) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_near_ties_of_long_vectors_are_told_apart(spark):
+    # Scores near 2**60 that differ by less than a double can hold, beside vectors without components.
+    pick = random.Random(4)
+    rows = []
+    for i in range(600):
+        a, b = pick.randrange(16), pick.randrange(16)
+        rows.append((i, [2**29 + a, 2**29 + b, 2**29 + 31 - a - b]))
+    table = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    expected = []
+    for query, q in rows[::20]:
+        best = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in rows if i != query)[:2]
+        expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, top_k(table, F.col("vec_id") % 20 == 0, k=2).collect())) == sorted(expected)
+    empty = spark.createDataFrame([(2, []), (1, []), (3, [])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_k(empty, F.col("vec_id") == 1, k=5).collect())) == [(1, 1, 2, 0), (1, 2, 3, 0)]
+
+
+def test_vectors_out_of_reach_are_not_read(monkeypatch):
+    import numpy as np
+
+    from tidelog.llm import vectors
+
+    read = []
+    scores = vectors._scores
+    monkeypatch.setattr(vectors, "_scores", lambda *args: read.append(len(args[3])) or scores(*args))
+    table = np.repeat(np.arange(1024), 4).reshape(-1, 4)
+    queries, own = table[[1000, 1023, 7]], np.array([1000, 1023, -1])
+    found = vectors.best_in_block(queries, table, own, np.arange(1024), 3)
+    best = [(q, p, s) for group in found for q, p, s in zip(*map(np.ndarray.tolist, group), strict=True)]
+    assert best == [(q, p, 4 * queries[q][0] * p) for q, places in enumerate([(1023, 1022, 1021), (1022, 1021, 1020), (1023, 1022, 1021)]) for p in places]
+    # A cell holds 32 of the 1024 vectors: all of the best cell are read and none below it.
+    assert sum(read) <= 3 * 32

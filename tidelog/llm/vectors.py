op8_nearest_vectors: search many queries at once and read only vectors in reach

Symptom: The vector search took 896 task seconds a GB, 682 of them in Python.
Evidence: The search stage took 14 of the 17 s of its two slowest stages. Profiled, that time went into a loop over single queries and into building result rows one at a time; rounding the vectors to whole numbers, also one by one, took the other 3 s.
Fix: Bounds of a block come from one matrix product instead of two, and 128 queries are searched together. After the first exact reads, only vectors whose bound reaches the k-th best result are read. Vectors are rounded by the batch. Blocks hold 2,048 vectors instead of 1,024, so each query brings half as many candidates to the final ranking.
Effect: at 0.6 GB of input CPU 194 -> 144 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 85 -> 77 MB; at 6 GB of input CPU 4100 -> 1727 s, shuffle 5.72 -> 5.10 GB, spill 0.03 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 55 -> 25 s, peak JVM execution memory of a task 1023 -> 654 MB; with hot keys, at 0.6 GB of input CPU 177 -> 145 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 77 -> 72 MB.

@@ -4,8 +4,8 @@ Every component is turned into the integer floor(scale * x).  The search runs in
 units: a block of queries against a block of vectors.  In a unit each component is
 also stored as the number of its cell, one of a few equal slices of its range.
 Scanning the cells bounds every inner product from above; exact vectors are then
-read in the order of their bounds until the k-th best result so far is at least
-the next bound, so that nothing unread can enter.  The units' best results are
+read for the highest bounds, and after them for every bound that reaches the k-th best
+result so far, so that nothing unread can enter.  The units' best results are
 merged for each query.
 
 Vectors with components so large that a score might not fit 64 bits are compared with
@@ -20,7 +20,8 @@ vectors of their own, and each query has every other row as a candidate.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ from tidelog.llm.text import Batches, map_batches, slices
 from tidelog.session import checkpoint_root
 
 CELLS = 32
-VECTOR_BLOCK = 1_024
+VECTOR_BLOCK = 2_048
 QUERY_BLOCK = 2_048
+#: Queries whose bounds are held at the same time.
+QUERIES_AT_ONCE = 128
+#: Components that are copied at once for exact products.
+COMPONENTS = 1 << 16
 
 
 _FOUND = pa.schema(
@@ -44,13 +49,15 @@ _FOUND = pa.schema(
 def _whole(scale: int):
     def run(batches: Batches) -> Batches:
         for batch in slices(batches, 5_000):
-            keep, vectors = [], []
-            for vector in batch.column(2):
-                x = np.array(vector.as_py() if vector.is_valid else [np.nan], np.float64)
-                usable = bool(np.isfinite(x).all())
-                keep.append(usable)
-                # A whole number of any size that is floor(scale * x) is a double too.
-                vectors.append(np.floor(scale * x).astype("<f8").tobytes() if usable else b"")
+            lists = batch.column(2)
+            ends = lists.offsets.to_numpy()
+            values = lists.values[ends[0] : ends[-1]].fill_null(np.nan).to_numpy()
+            ends = ends - ends[0]
+            unusable = np.concatenate(([0], np.cumsum(~np.isfinite(values))))[ends]
+            keep = (unusable[1:] == unusable[:-1]) & lists.is_valid().to_numpy(zero_copy_only=False)
+            # A whole number of any size that is floor(scale * x) is a double too.
+            whole = np.floor(scale * values).astype("<f8")
+            vectors = [whole[start:end].tobytes() for start, end in pairwise(ends)]
             columns = [*batch.columns[:2], pa.array(vectors, pa.binary()), *batch.columns[3:]]
             yield pa.RecordBatch.from_arrays(columns, ["row", "vec_id", "vector", "query"]).filter(pa.array(keep))
 
@@ -76,41 +83,54 @@ def _as_double(score: int) -> float:
         return math.copysign(math.inf, score)
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int):
-    """For each query the places and scores of its ``k`` best vectors; ``own`` holds its own place or -1."""
+def _scores(queries: np.ndarray, vectors: np.ndarray, asked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Exact products of the queries numbered ``asked`` with the vectors at ``places``, pair by pair."""
+    out = np.empty(len(asked), np.int64)
+    step = max(1, COMPONENTS // (vectors.shape[1] or 1))
+    for at in range(0, len(asked), step):
+        part = slice(at, at + step)
+        np.einsum("ij,ij->i", queries.take(asked[part], 0), vectors.take(places[part], 0), out=out[part])
+    return out
+
+
+def best_in_block(
+    queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each query's ``k`` best vectors, as numbers of queries, places and scores; ``own`` holds a query's own place or -1."""
     low, high = vectors.min(0), vectors.max(0)
     width = (high - low) // CELLS + 1
     cells = ((vectors - low) // width).astype(np.uint8)
-    floor = low + cells * width
-    bounds = np.maximum(queries, 0).astype(float) @ (floor + width - 1).T.astype(float)
-    bounds += np.minimum(queries, 0).astype(float) @ floor.T.astype(float)
-    for query, bound, self_ in zip(queries, bounds, own, strict=True):
-        if self_ >= 0:
-            bound[self_] = -np.inf
-        left = len(bound) - (self_ >= 0)
-        places, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        step = 4 * k
-        while left:
-            step = min(step, left)
-            near = np.argpartition(-bound, step - 1)[:step]
-            places = np.concatenate((places, near))
-            scores = np.concatenate((scores, vectors[near] @ query))
-            best = np.lexsort((ids[places], -scores))[:k]
-            places, scores = places[best], scores[best]
-            bound[near] = -np.inf
-            left -= step
-            # Rounding of the bounds is far below one; an equal score may still win by its id.
-            if left and len(scores) == k and bound.max() + 0.5 < scores[-1]:
-                break
-            step *= 4
-        yield places, scores
+    floor = (low + cells * width).T.astype(float)
+    reach = np.abs(vectors).max(0)
+    first = min(2 * k, len(vectors))
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        some, self_ = queries[at : at + QUERIES_AT_ONCE], own[at : at + QUERIES_AT_ONCE]
+        # From a cell's lower end to its upper end a product grows only where the query is positive.
+        bounds = some.astype(float) @ floor + (np.maximum(some, 0) @ (width - 1))[:, None]
+        bounds[self_ >= 0, self_[self_ >= 0]] = -np.inf
+        near = np.argpartition(bounds, -first, 1)[:, -first:]
+        asked, places = np.repeat(np.arange(len(some)), first), near.ravel()
+        scores = _scores(some, vectors, asked, places)
+        scores[places == self_[asked]] = np.iinfo(np.int64).min
+        kth = np.partition(scores.reshape(-1, first), -k, 1)[:, -k] if first >= k else np.full(len(some), np.iinfo(np.int64).min)
+        # Read what may still enter: an equal score may win by its id, and bounds are rounded.
+        rounding = 0.5 + 2.0**-40 * (np.abs(some) @ reach)
+        np.put_along_axis(bounds, near, -np.inf, 1)
+        more, left = np.nonzero(bounds >= (kth - rounding)[:, None])
+        asked, places = np.concatenate((asked, more)), np.concatenate((places, left))
+        scores = np.concatenate((scores, _scores(some, vectors, more, left)))
+        fits = np.flatnonzero((scores >= kth[asked]) & (places != self_[asked]))
+        fits = fits[np.lexsort((ids[places[fits]], -scores[fits], asked[fits]))]
+        rank = np.arange(len(fits)) - np.searchsorted(asked[fits], asked[fits])
+        best = fits[rank < k]
+        yield at + asked[best], places[best], scores[best]
 
 
 def _search(k: int):
-    def unit(rows: list[tuple]) -> pa.RecordBatch | None:
+    def unit(rows: list[tuple]) -> Batches:
         queries, others = [r for r in rows if r[2]], [r for r in rows if not r[2]]
         if not queries or not others:
-            return None
+            return
         matrix = _matrix([r[5] for r in [*queries, *others]])
         fits = np.abs(matrix).max(1, initial=0) < 2.0**31 / math.sqrt(matrix.shape[1] or 1)
         near, far = fits[: len(queries)], fits[len(queries) :]
@@ -130,29 +150,27 @@ def _search(k: int):
             asked = np.flatnonzero(near)
             own = np.array([place.get(queries[q][3], -1) for q in asked])
             whole = matrix[len(queries) :][far].astype(np.int64)
-            found = best_in_block(matrix[asked].astype(np.int64), whole, own, ids[far], k)
-            for query, (places, scores) in zip(asked, found, strict=True):
-                add(query, small[places], scores)
+            asked_rows, asked_ids = (np.array([queries[q][c] for q in asked]) for c in (3, 4))
+            for query, places, scores in best_in_block(matrix[asked].astype(np.int64), whole, own, ids[far], k):
+                columns = asked_rows[query], asked_ids[query], ids[small[places]], scores.astype(float), scores
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_FOUND)
         for query in range(len(queries)) if not far.all() else np.flatnonzero(~near):
             left = [i for i in (np.flatnonzero(~far) if near[query] else range(len(others))) if others[i][3] != queries[query][3]]
             scores = _exact_scores(matrix[query], matrix[len(queries) :][left])
             best = sorted(range(len(left)), key=lambda i: (-scores[i], ids[left[i]]))[:k]
             add(query, [left[i] for i in best], [scores[i] for i in best])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in out], t) for i, t in enumerate(_FOUND.types)], _FOUND.names
-        )
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(_FOUND.types)], schema=_FOUND)
 
     def run(batches: Batches) -> Batches:
         at, rows = None, []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if row[:2] != at:
-                    if rows and (found := unit(rows)):
-                        yield found
+                    yield from unit(rows)
                     at, rows = row[:2], []
                 rows.append(row)
-        if rows and (found := unit(rows)):
-            yield found
+        yield from unit(rows)
 
     return run
 
